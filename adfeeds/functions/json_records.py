@@ -53,23 +53,42 @@ _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 class _Field:
-    """Kind tests and text form of one top-level field of a parsed object."""
+    """Kind tests and text form of one top-level field of a parsed object.
 
-    def __init__(self, parsed: Column, name: str):
-        self.value = F.variant_get(parsed, f"$.{name}", "variant")
-        vtype = F.schema_of_variant(self.value)
-        self.absent = self.value.isNull()
-        self.is_null = F.is_variant_null(self.value)
+    ``value``, ``vtype`` and ``text`` are column references computed once per
+    row by :func:`_field_columns`, so the tests below stay cheap.
+    """
+
+    def __init__(self, value: Column, vtype: Column, text: Column):
+        self.value = value
+        self.absent = value.isNull()
+        self.is_null = vtype == F.lit("VOID")
         self.is_text = vtype == F.lit("STRING")
         self.is_integer = vtype.isin(*_INTEGER_TYPES)
         self.is_number = self.is_integer | vtype.startswith("DECIMAL") | vtype.isin(*_FLOAT_TYPES)
-        self.text = F.try_variant_get(self.value, "$", "string")
+        self.text = text
 
     @property
     def missing(self) -> Column:
         return self.absent | self.is_null
 
 
+def _field_columns(df: DataFrame, parsed: Column, names) -> tuple[DataFrame, dict[str, _Field]]:
+    """Add, per field, its variant value, its type name and its text form as columns."""
+    df = df.select("*", *[F.variant_get(parsed, f"$.{n}", "variant").alias(f"_x_{n}") for n in names])
+    df = df.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"_x_{n}")).alias(f"_y_{n}") for n in names],
+        *[F.try_variant_get(F.col(f"_x_{n}"), "$", "string").alias(f"_s_{n}") for n in names],
+    )
+    fields = {n: _Field(F.col(f"_x_{n}"), F.col(f"_y_{n}"), F.col(f"_s_{n}")) for n in names}
+    return df, fields
+
+
+def _drop_field_columns(df: DataFrame, names) -> DataFrame:
+    return df.drop(*[f"_{k}_{n}" for n in names for k in ("x", "y", "s")])
+
+
 def _text_value(f: _Field) -> tuple[Column, Column]:
     value = F.when(f.is_text | f.is_number, f.text)
     bad = ~(f.missing | f.is_text | f.is_number)
@@ -96,28 +115,31 @@ def _timestamp_value(f: _Field) -> tuple[Column, Column]:
     return value, ~f.missing & value.isNull()
 
 
-def field_kind(parsed: Column, name: str) -> Column:
-    """How a record encodes one field: absent, null, number, text or invalid.
+def field_kinds(df: DataFrame, parsed: str, names) -> DataFrame:
+    """Add ``_kind_<name>`` per field: absent, null, number, text or invalid.
 
     ``number`` and ``text`` mean a value the conforming rules accept for that
     field; anything else present is ``invalid``.
     """
-    f = _Field(parsed, name)
-    if name in INTEGER_FIELDS:
-        _, bad = _integer_value(f)
-    elif name == "Revenue":
-        _, bad = _decimal_value(f)
-    elif name == "LastUpdatedTime":
-        _, bad = _timestamp_value(f)
-    else:
-        _, bad = _text_value(f)
-    return (
-        F.when(f.absent, F.lit("absent"))
-        .when(f.is_null, F.lit("null"))
-        .when(bad, F.lit("invalid"))
-        .when(f.is_number, F.lit("number"))
-        .otherwise(F.lit("text"))
-    )
+    df, fields = _field_columns(df, F.col(parsed), names)
+    kinds = {}
+    for name, f in fields.items():
+        if name in INTEGER_FIELDS:
+            _, bad = _integer_value(f)
+        elif name == "Revenue":
+            _, bad = _decimal_value(f)
+        elif name == "LastUpdatedTime":
+            _, bad = _timestamp_value(f)
+        else:
+            _, bad = _text_value(f)
+        kinds[f"_kind_{name}"] = (
+            F.when(f.absent, F.lit("absent"))
+            .when(f.is_null, F.lit("null"))
+            .when(bad, F.lit("invalid"))
+            .when(f.is_number, F.lit("number"))
+            .otherwise(F.lit("text"))
+        )
+    return _drop_field_columns(df.withColumns(kinds), names)
 
 
 def object_keys(parsed: Column, text: Column | None) -> Column:
@@ -162,17 +184,18 @@ def decode_objects(
         parsed_col = F.col(parsed)
         text_col = F.col(text) if text is not None else None
         one_value = F.lit(True)
-        is_object = F.coalesce(F.schema_of_variant(parsed_col).startswith("OBJECT"), F.lit(False))
+        is_object = F.try_variant_get(parsed_col, "$", "map<string,variant>").isNotNull()
 
     df = df.withColumn("_keys", F.when(one_value & is_object, object_keys(parsed_col, text_col)))
     keys = F.col("_keys")
     duplicate = F.size(keys) != F.size(F.array_distinct(keys))
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(c) for c in RAW_COLUMNS]))) > 0
 
+    df, fields = _field_columns(df, parsed_col, RAW_COLUMNS)
     values: dict[str, Column] = {}
     bads: list[Column] = []
     for name in RAW_COLUMNS:
-        f = _Field(parsed_col, name)
+        f = fields[name]
         if name in INTEGER_FIELDS:
             value, bad = _integer_value(f)
         elif name == "Revenue":
@@ -201,7 +224,19 @@ def decode_objects(
         "*",
         *[F.when(ok, values[c]).cast(_raw_type(c)).alias(c) for c in RAW_COLUMNS],
     )
-    return out.drop("_v", "_keys")
+    out = _drop_field_columns(out.drop("_v", "_keys"), RAW_COLUMNS)
+    return fence(out)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed into the decoding projections.
+
+    Catalyst pushes a filter on a computed column (such as ``_error IS NULL``)
+    below the projection that computes it by inlining the expression, which
+    would evaluate the whole decode twice. A one-element ``inline`` is a
+    Generate node, which such filters cannot pass; it costs one struct per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def _raw_type(name: str) -> str:

@@ -22,7 +22,20 @@ BUS_SCHEMA = "msg_id BIGINT, publish_time TIMESTAMP, received_at TIMESTAMP, orde
 
 def read_bus(spark: SparkSession, path: str) -> DataFrame:
     """Read bus deliveries with the declared message schema."""
-    return spark.read.schema(BUS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(BUS_SCHEMA).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding every task slot when the input has fewer splits than slots.
+
+    Large inputs come in many splits and pass through unchanged; only a small
+    input (a few row groups) is spread round-robin over the default
+    parallelism before decoding.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def decode_deliveries(bus: DataFrame) -> DataFrame:
@@ -38,17 +51,16 @@ def decode_deliveries(bus: DataFrame) -> DataFrame:
 
 
 def distinct_decoded(bus: DataFrame) -> DataFrame:
-    """One decoded row per msg_id, with the first delivery time.
+    """One decoded row per msg_id: msg_id, publish_time, _error and the raw columns.
 
-    All deliveries of a message share its publish time and payload, so any
-    delivery's decoded values stand for the message.
+    All deliveries of a message share its publish time and payload, so they
+    decode to identical rows and a plain ``distinct`` collapses them. That is
+    a hash aggregate with no aggregation buffer, combined partially before the
+    exchange; ``first()`` over text and DECIMAL(38,9) columns would instead
+    force a sort-based aggregate.
     """
     decoded = decode_deliveries(bus)
-    keep = ["publish_time", "_error", *RAW_COLUMNS]
-    return decoded.groupBy("msg_id").agg(
-        F.min("received_at").alias("first_received"),
-        *[F.first(c).alias(c) for c in keep],
-    )
+    return decoded.select("msg_id", "publish_time", "_error", *RAW_COLUMNS).distinct()
 
 
 def accepted_messages(decoded: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
