@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def to_utc_datetime(now: dt.datetime | str) -> dt.datetime:
-    """A timezone-aware UTC datetime, truncated to whole seconds.
+def to_utc_datetime(now: dt.datetime | str, whole_seconds: bool = True) -> dt.datetime:
+    """A timezone-aware UTC datetime, by default truncated to whole seconds.
 
     Naive datetimes and ``yyyy-MM-dd HH:mm:ss`` strings are taken as UTC.
     """
@@ -17,7 +17,8 @@ def to_utc_datetime(now: dt.datetime | str) -> dt.datetime:
         now = dt.datetime.fromisoformat(now)
     if now.tzinfo is None:
         now = now.replace(tzinfo=dt.timezone.utc)
-    return now.astimezone(dt.timezone.utc).replace(microsecond=0)
+    now = now.astimezone(dt.timezone.utc)
+    return now.replace(microsecond=0) if whole_seconds else now
 
 
 def clock(now: dt.datetime | str | None = None) -> Column:

@@ -70,7 +70,7 @@ def pull_changes(
     partner: DataFrame, since: dt.datetime | str, until: dt.datetime | str, now: dt.datetime | str | None = None
 ) -> DataFrame:
     """Rows with ``since < updated_at <= until``, mapped as in :func:`partner_rows`."""
-    lo, hi = to_utc_datetime(since), to_utc_datetime(until)
+    lo, hi = to_utc_datetime(since, whole_seconds=False), to_utc_datetime(until, whole_seconds=False)
     if not lo < hi:
         raise ValueError("since must be before until")
     changed = partner.filter((F.col("updated_at") > F.lit(lo)) & (F.col("updated_at") <= F.lit(hi)))
@@ -96,11 +96,11 @@ class PullPosition:
         except Exception:  # no position stored yet
             row = None
         if row is None or row["until"] is None:
-            return to_utc_datetime(start)
-        return to_utc_datetime(row["until"])
+            return to_utc_datetime(start, whole_seconds=False)
+        return to_utc_datetime(row["until"], whole_seconds=False)
 
     def commit(self, until: dt.datetime | str) -> None:
-        hi = to_utc_datetime(until)
+        hi = to_utc_datetime(until, whole_seconds=False)
         df = self.spark.createDataFrame([(hi,)], "until TIMESTAMP")
         df.write.mode("append").parquet(self.path)
 
@@ -112,18 +112,16 @@ def pull_and_commit(
     until: dt.datetime | str,
     sink,
     now: dt.datetime | str | None = None,
-) -> int:
+) -> bool:
     """Pull changes since the stored position up to ``until``, hand them to ``sink``, then commit.
 
     ``sink`` is a callable taking the pulled DataFrame (for example an append
-    to the raw table). Returns the number of rows pulled.
+    to the raw table). Returns whether a pull ran.
     """
     since = position.next_since(start)
-    hi = to_utc_datetime(until)
+    hi = to_utc_datetime(until, whole_seconds=False)
     if not since < hi:
-        return 0
-    rows = pull_changes(partner, since, hi, now)
-    count = rows.count()
-    sink(rows)
+        return False
+    sink(pull_changes(partner, since, hi, now))
     position.commit(hi)
-    return count
+    return True
