@@ -457,3 +457,58 @@ def top_sites_per_day(spark: SparkSession, folder: str, top: int = 10) -> DataFr
 def token_of(column: str):
     """Token expression for one people column under the run's key (for audits)."""
     return token_column(column, column, token_key())
+
+
+# --- identities, audit, forecast ----------------------------------------------------------
+
+
+def link_salesperson_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudonymous salesperson ids linked through shared name tokens, grouped into identities."""
+    import tempfile
+
+    from adfeeds.operators.components import link_identities
+    from adfeeds.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="adfeeds-checkpoint-"))
+    return link_identities(feeds(spark, folder).accepted(every_feed_policy()))
+
+
+def audit_clear_pii_in_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch ingest with every feed de-identified, then search its stored tables for clear people text."""
+    import tempfile
+
+    from adfeeds.plans.ingest import BatchSinks, create_sinks, read_sinks, run_batch_ingest
+    from adfeeds.session import ensure_checkpoint_dir
+
+    root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="adfeeds-checkpoint-"))
+    run = f"{root}/audit-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
+    sinks = BatchSinks.under(f"{run}/tables")
+    create_sinks(spark, sinks)
+    paths = FeedPaths.in_folder(folder)
+    run_batch_ingest(spark, paths, sinks, every_feed_policy(), f"{run}/staging", DEFAULT_NOW)
+
+    f = feeds(spark, folder)
+    accepted = f.accepted()
+    people = accepted.select(F.col("Salesperson").alias("text")).unionByName(
+        accepted.select(F.col("SalespersonId").alias("text")))
+    rejected_csv = f.csv_records.filter(F.col("_error").isNotNull())
+    people = people.unionByName(rejected_csv.select(F.get(F.col("cells"), 4).alias("text"))).unionByName(
+        rejected_csv.select(F.get(F.col("cells"), 5).alias("text")))
+    # Rejected JSON records: whatever text their people fields hold.
+    msgs = bus.read_bus(spark, paths.bus).select(json_records.utf8_text(F.col("payload")).alias("_t"))
+    for name in PEOPLE_COLUMNS:
+        parsed = msgs.select(F.try_variant_get(F.try_parse_json("_t"), f"$.{name}", "string").alias("text"))
+        people = people.unionByName(parsed)
+    elems = rest.element_objects(f.api_table)
+    for name in PEOPLE_COLUMNS:
+        people = people.unionByName(elems.select(
+            F.coalesce(F.try_variant_get("_p", f"$.{name}", "string"),
+                       F.try_variant_get(F.try_parse_json("_t"), f"$.{name}", "string")).alias("text")))
+    return reports.clear_text_leaks(read_sinks(spark, sinks), people)
+
+
+def forecast_site_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day hourly traffic forecast per site from the bus history, with the count sink's coverage."""
+    recount = count_site_windows(spark, folder)
+    sink_totals = deltas.totals_from_sink(_sink(spark, folder))
+    return reports.forecast_hours(recount, sink_totals)

@@ -324,3 +324,112 @@ def redacted_cells(records: DataFrame, key: str, columns: list[str]) -> DataFram
 
 def count_windows(records: DataFrame, time: str, size: str = "30 seconds") -> DataFrame:
     return window_counts(records, "SiteTag", time, size)
+
+
+# --- leak audit ----------------------------------------------------------------------
+
+# Most distinct clear texts searched with one broadcast automaton; beyond it cells are matched whole.
+MAX_AUTOMATON_TEXTS = 2_000_000
+
+
+def clear_text_leaks(tables: dict[str, DataFrame], clear: DataFrame, max_texts: int = MAX_AUTOMATON_TEXTS) -> DataFrame:
+    """Per stored table and text column: cells containing any clear text (``table, column, leaks``).
+
+    ``clear`` has one column ``text``. The distinct texts are counted first;
+    when there are at most ``max_texts`` they are compiled into one
+    Aho-Corasick automaton, broadcast to the tasks, and every cell is scanned
+    in one pass for occurrences that stand alone (not inside a longer run of
+    letters or digits). With more texts, cells are matched whole by a join
+    instead (a containment search that large is not attempted).
+    """
+    texts = clear.filter(F.col("text").isNotNull() & (F.col("text") != "")).select("text").distinct()
+    cells = None
+    for name, df in tables.items():
+        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        if not cols:
+            continue
+        part = df.select(
+            F.lit(name).alias("table"),
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("cell")) for c in cols])).alias("c"),
+        ).select("table", "c.column", "c.cell").filter(F.col("cell").isNotNull())
+        cells = part if cells is None else cells.unionByName(part)
+    if cells is None:
+        return clear.sparkSession.createDataFrame([], "table STRING, column STRING, leaks BIGINT")
+    n = texts.count()
+    if n > max_texts:
+        hits = cells.join(texts, cells["cell"] == texts["text"], "left_semi")
+    else:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for (t,) in texts.toLocalIterator():
+            automaton.add_word(t, len(t))
+        automaton.make_automaton()
+        shared = clear.sparkSession.sparkContext.broadcast(automaton)
+
+        @F.pandas_udf("boolean")
+        def contains_any(values):
+            a = shared.value
+
+            def leaks(cell):
+                for end, length in a.iter(cell):
+                    start = end - length + 1
+                    before = cell[start - 1] if start > 0 else ""
+                    after = cell[end + 1] if end + 1 < len(cell) else ""
+                    if not before.isalnum() and not after.isalnum():
+                        return True
+                return False
+
+            return values.map(leaks)
+
+        hits = cells.filter(contains_any("cell"))
+    return hits.groupBy("table", "column").agg(F.count(F.lit(1)).alias("leaks"))
+
+
+# --- forecasting ---------------------------------------------------------------------
+
+
+def forecast_hours(recount: DataFrame, sink_totals: DataFrame, horizon_hours: int = 24, window_seconds: int = 30) -> DataFrame:
+    """Seasonal forecast of each site's next ``horizon_hours`` of traffic, with a capacity bound.
+
+    ``recount`` and ``sink_totals`` have SiteTag, window_start and TagCount.
+    For every site and hour of day, the mean and population deviation of its
+    hourly record count are taken over all days of the history (days without
+    records count as 0). The forecast for the next occurrence of that hour is
+    the mean; ``forecast_upper`` adds two deviations, and
+    ``forecast_window_peak`` spreads it over the hour's windows. ``sink_coverage``
+    compares the count sink's totals with the recount for the site, and
+    ``shortfall`` flags sites whose sink holds fewer records than arrived.
+    """
+    hourly = recount.groupBy("SiteTag", F.date_trunc("hour", "window_start").alias("hour_start")).agg(
+        F.sum("TagCount").alias("n")
+    )
+    hourly = with_totals(
+        hourly,
+        _first=F.min("hour_start"),
+        _last=F.max("hour_start"),
+    )
+    days = (F.datediff(F.to_date("_last"), F.to_date("_first")) + 1).cast("double")
+    per_hod = hourly.groupBy("SiteTag", F.hour("hour_start").alias("hod")).agg(
+        F.sum("n").alias("_s"), F.sum(F.col("n") * F.col("n")).alias("_ss"), F.max("_last").alias("_last"),
+        F.max(days).alias("_days"),
+    )
+    mean = F.col("_s") / F.col("_days")
+    sd = F.sqrt(F.greatest(F.col("_ss") / F.col("_days") - mean * mean, F.lit(0.0)))
+    ahead = (F.col("hod") - F.hour("_last") + 23) % 24 + 1
+    future = F.col("_last") + F.make_interval(hours=ahead.cast("int"))
+    windows_per_hour = 3600 // window_seconds
+    fc = per_hod.select(
+        "SiteTag",
+        future.alias("hour_start"),
+        mean.alias("forecast_records"),
+        (mean + 2 * sd).alias("forecast_upper"),
+        ((mean + 2 * sd) / windows_per_hour).alias("forecast_window_peak"),
+        F.col("_days").cast("bigint").alias("history_days"),
+    ).filter(ahead <= horizon_hours)
+    rc = recount.groupBy("SiteTag").agg(F.sum("TagCount").alias("_rc"))
+    sk = sink_totals.groupBy("SiteTag").agg(F.sum("TagCount").alias("_sk"))
+    cov = rc.join(sk, "SiteTag", "left").select(
+        "SiteTag", (F.coalesce("_sk", F.lit(0)) / F.col("_rc")).alias("sink_coverage")
+    )
+    return fc.join(cov, "SiteTag", "left").withColumn("shortfall", F.col("sink_coverage") < 1.0)
