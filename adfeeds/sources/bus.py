@@ -98,3 +98,11 @@ def delivery_stats(bus: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received"),
         F.count(F.lit(1)).alias("deliveries"),
     )
+
+
+# Reference SQL (DuckDB) over a view named bus_messages: delivery statistics per message.
+DELIVERY_STATS_SQL = """
+SELECT msg_id, min(publish_time) AS publish_time, min(received_at) AS first_received,
+       max(received_at) AS last_received, count(*) AS deliveries
+FROM bus_messages GROUP BY msg_id
+"""

@@ -231,3 +231,10 @@ def quarantine_records(records: DataFrame) -> DataFrame:
     return records.filter(F.col("_error").isNotNull()).select(
         "file_path", "record_no", F.col("n_cells").alias("cells"), F.col("_error").alias("reason")
     )
+
+
+# Reference SQL (DuckDB) over a view named landed_files: each path at its first sighting.
+FIRST_SIGHTINGS_SQL = """
+SELECT file_path, min(modified_at) AS first_modified, count(*) AS versions
+FROM landed_files GROUP BY file_path
+"""

@@ -125,3 +125,13 @@ def pull_and_commit(
     sink(pull_changes(partner, since, hi, now))
     position.commit(hi)
     return True
+
+
+# Reference SQL (DuckDB) over a view named partner_db: the snapshot as raw rows, stamped with
+# the default run clock 2024-02-01 00:00:00 UTC.
+PARTNER_ROWS_SQL = """
+SELECT row_id, updated_at, SiteTag, Type, Products,
+       TIMESTAMPTZ '2024-02-01 00:00:00+00' AS LastUpdatedTime, 'CloudSQL-DistrictM' AS SourceSystem,
+       Impressions, CAST(Revenue AS DECIMAL(38,9)) AS Revenue, Salesperson, SalespersonId, Clicks, Date
+FROM partner_db
+"""
