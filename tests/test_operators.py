@@ -150,3 +150,41 @@ def test_publish_batches_laws(spark):
     for r in out:
         assert 1 <= r["messages"] <= 1000
         assert r["bytes"] <= 100_000 or r["messages"] == 1
+
+
+def test_link_identities_matches_union_find(spark):
+    from adfeeds.operators.components import link_identities
+
+    # Made-up token pairs: ids a, b share name x; c links to y and z; d stands alone; e-f chain through names.
+    pairs = [("b", "x"), ("a", "x"), ("c", "y"), ("c", "z"), ("d", "w"), ("e", "p"), ("f", "p"), ("f", "q"),
+             ("g", "q"), (None, "x"), ("h", None)]
+    df = spark.createDataFrame(pairs, "SalespersonId STRING, Salesperson STRING")
+    got = {r[0]: (r[1], r[2]) for r in link_identities(df).collect()}
+    parent = {}
+
+    def find(v):
+        while parent.setdefault(v, v) != v:
+            v = parent[v]
+        return v
+
+    for i, n in pairs:
+        if i and n:
+            parent[find("i" + i)] = find("n" + n)
+    groups = {}
+    for i, n in pairs:
+        if i and n:
+            groups.setdefault(find("i" + i), set()).add(i)
+    expected = {i: (min(g), len(g)) for g in groups.values() for i in g}
+    assert got == expected
+
+
+def test_leak_audit_finds_clear_text(spark):
+    from adfeeds.plans.reports import clear_text_leaks
+
+    # Made-up names and ids standing in for personal data.
+    table = spark.createDataFrame(
+        [("Ana Ruiz", "5f2a100787ab"), ("note: Ana Ruiz called", "SP100"), ("Banana", "x")], "a STRING, b STRING"
+    )
+    clear = spark.createDataFrame([("Ana Ruiz",), ("100787",), ("SP100",), ("Ana",)], "text STRING")
+    got = {(r[0], r[1]): r[2] for r in clear_text_leaks({"t": table}, clear).collect()}
+    assert got == {("t", "a"): 2, ("t", "b"): 1}
