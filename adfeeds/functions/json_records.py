@@ -27,8 +27,6 @@ exactly when the text is one JSON value.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,69 +49,78 @@ _INTEGER_TEXT = r"^-?[0-9]+\z"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,9})?\z"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+def _q(name: str) -> str:
+    return f"`{name}`"
 
-class _Field:
-    """Kind tests and text form of one top-level field of a parsed object.
+class _FieldSql:
+    """SQL text for the kind tests and value of one top-level field.
 
-    ``value``, ``vtype`` and ``text`` are column references computed once per
-    row by :func:`_field_columns`, so the tests below stay cheap.
+    ``_x_<name>`` (the field as a variant), ``_y_<name>`` (its type name) and
+    ``_s_<name>`` (its text form) are columns computed once per row by
+    :func:`_add_field_columns`, so these tests stay cheap.
     """
 
-    def __init__(self, value: Column, vtype: Column, text: Column):
-        self.value = value
-        self.absent = value.isNull()
-        self.is_null = vtype == F.lit("VOID")
-        self.is_text = vtype == F.lit("STRING")
-        self.is_integer = vtype.isin(*_INTEGER_TYPES)
-        self.is_number = self.is_integer | vtype.startswith("DECIMAL") | vtype.isin(*_FLOAT_TYPES)
-        self.text = text
+    def __init__(self, name: str):
+        x, y, s = _q(f"_x_{name}"), _q(f"_y_{name}"), _q(f"_s_{name}")
+        self.x, self.s = x, s
+        self.absent = f"({x} IS NULL)"
+        self.is_null = f"({y} = 'VOID')"
+        self.is_text = f"({y} = 'STRING')"
+        ints = ", ".join(f"'{t}'" for t in _INTEGER_TYPES)
+        floats = ", ".join(f"'{t}'" for t in _FLOAT_TYPES)
+        self.is_integer = f"({y} IN ({ints}))"
+        self.is_number = f"({self.is_integer} OR startswith({y}, 'DECIMAL') OR {y} IN ({floats}))"
+        self.missing = f"({self.absent} OR {self.is_null})"
+
+    def text_value(self) -> tuple[str, str]:
+        value = f"CASE WHEN {self.is_text} OR {self.is_number} THEN {self.s} END"
+        bad = f"NOT ({self.missing} OR {self.is_text} OR {self.is_number})"
+        return value, bad
+
+    def integer_value(self) -> tuple[str, str]:
+        value = (
+            f"CASE WHEN {self.is_integer} THEN try_variant_get({self.x}, '$', 'bigint') "
+            f"WHEN {self.is_text} AND {self.s} RLIKE r'{_INTEGER_TEXT}' THEN try_cast({self.s} AS BIGINT) END"
+        )
+        return value, f"(NOT {self.missing} AND ({value}) IS NULL)"
 
-    @property
-    def missing(self) -> Column:
-        return self.absent | self.is_null
+    def decimal_value(self) -> tuple[str, str]:
+        value = (
+            f"CASE WHEN ({self.is_number} OR {self.is_text}) AND {self.s} RLIKE r'{_DECIMAL_TEXT}' "
+            f"THEN try_cast({self.s} AS DECIMAL(38,9)) END"
+        )
+        return value, f"(NOT {self.missing} AND ({value}) IS NULL)"
 
+    def timestamp_value(self) -> tuple[str, str]:
+        value = (
+            f"CASE WHEN {self.is_text} AND {self.s} RLIKE r'{_TIMESTAMP_TEXT}' "
+            f"THEN try_to_timestamp(concat({self.s}, 'Z'), 'yyyy-MM-dd HH:mm:ssX') END"
+        )
+        return value, f"(NOT {self.missing} AND ({value}) IS NULL)"
 
-def _field_columns(df: DataFrame, parsed: Column, names) -> tuple[DataFrame, dict[str, _Field]]:
+    def conformed(self, name: str, keep_source_fields: bool) -> tuple[str, str]:
+        """(value, bad) SQL for the field under the record rules."""
+        if name in INTEGER_FIELDS:
+            return self.integer_value()
+        if name == "Revenue":
+            return self.decimal_value()
+        if name == "LastUpdatedTime":
+            return self.timestamp_value() if keep_source_fields else ("NULL", self.text_value()[1])
+        if name == "SourceSystem" and not keep_source_fields:
+            return "NULL", self.text_value()[1]
+        return self.text_value()
+
+def _add_field_columns(df: DataFrame, parsed: str, names) -> DataFrame:
     """Add, per field, its variant value, its type name and its text form as columns."""
-    df = df.select("*", *[F.variant_get(parsed, f"$.{n}", "variant").alias(f"_x_{n}") for n in names])
-    df = df.select(
+    df = df.selectExpr("*", *[f"variant_get({_q(parsed)}, '$.{n}', 'variant') AS {_q('_x_' + n)}" for n in names])
+    return df.selectExpr(
         "*",
-        *[F.schema_of_variant(F.col(f"_x_{n}")).alias(f"_y_{n}") for n in names],
-        *[F.try_variant_get(F.col(f"_x_{n}"), "$", "string").alias(f"_s_{n}") for n in names],
-    )
-    fields = {n: _Field(F.col(f"_x_{n}"), F.col(f"_y_{n}"), F.col(f"_s_{n}")) for n in names}
-    return df, fields
-
-
-def _drop_field_columns(df: DataFrame, names) -> DataFrame:
-    return df.drop(*[f"_{k}_{n}" for n in names for k in ("x", "y", "s")])
-
-
-def _text_value(f: _Field) -> tuple[Column, Column]:
-    value = F.when(f.is_text | f.is_number, f.text)
-    bad = ~(f.missing | f.is_text | f.is_number)
-    return value, bad
-
-
-def _integer_value(f: _Field) -> tuple[Column, Column]:
-    value = F.when(f.is_integer, F.try_variant_get(f.value, "$", "bigint")).when(
-        f.is_text & f.text.rlike(_INTEGER_TEXT), f.text.try_cast("bigint")
-    )
-    return value, ~f.missing & value.isNull()
-
-
-def _decimal_value(f: _Field) -> tuple[Column, Column]:
-    value = F.when((f.is_number | f.is_text) & f.text.rlike(_DECIMAL_TEXT), f.text.try_cast("decimal(38,9)"))
-    return value, ~f.missing & value.isNull()
-
-
-def _timestamp_value(f: _Field) -> tuple[Column, Column]:
-    value = F.when(
-        f.is_text & f.text.rlike(_TIMESTAMP_TEXT),
-        F.try_to_timestamp(F.concat(f.text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
+        *[f"schema_of_variant({_q('_x_' + n)}) AS {_q('_y_' + n)}" for n in names],
+        *[f"try_variant_get({_q('_x_' + n)}, '$', 'string') AS {_q('_s_' + n)}" for n in names],
     )
-    return value, ~f.missing & value.isNull()
 
+def _field_column_names(names) -> list[str]:
+    return [f"_{k}_{n}" for n in names for k in ("x", "y", "s")]
 
 def field_kinds(df: DataFrame, parsed: str, names) -> DataFrame:
     """Add ``_kind_<name>`` per field: absent, null, number, text or invalid.
@@ -121,26 +128,18 @@ def field_kinds(df: DataFrame, parsed: str, names) -> DataFrame:
     ``number`` and ``text`` mean a value the conforming rules accept for that
     field; anything else present is ``invalid``.
     """
-    df, fields = _field_columns(df, F.col(parsed), names)
-    kinds = {}
-    for name, f in fields.items():
-        if name in INTEGER_FIELDS:
-            _, bad = _integer_value(f)
-        elif name == "Revenue":
-            _, bad = _decimal_value(f)
-        elif name == "LastUpdatedTime":
-            _, bad = _timestamp_value(f)
-        else:
-            _, bad = _text_value(f)
-        kinds[f"_kind_{name}"] = (
-            F.when(f.absent, F.lit("absent"))
-            .when(f.is_null, F.lit("null"))
-            .when(bad, F.lit("invalid"))
-            .when(f.is_number, F.lit("number"))
-            .otherwise(F.lit("text"))
+    df = _add_field_columns(df, parsed, names)
+    kinds = []
+    for name in names:
+        f = _FieldSql(name)
+        _, bad = f.conformed(name, keep_source_fields=True)
+        kinds.append(
+            f"CASE WHEN {f.absent} THEN 'absent' WHEN {f.is_null} THEN 'null' WHEN {bad} THEN 'invalid' "
+            f"WHEN {f.is_number} THEN 'number' ELSE 'text' END AS {_q('_kind_' + name)}"
         )
-    return _drop_field_columns(df.withColumns(kinds), names)
-
+    drop = set(_field_column_names(names))
+    keep = [_q(c) for c in df.columns if c not in drop]
+    return df.selectExpr(*keep, *kinds)
 
 def object_keys(parsed: Column, text: Column | None) -> Column:
     """Top-level keys of an object, duplicates included where the parser refused them."""
@@ -149,7 +148,6 @@ def object_keys(parsed: Column, text: Column | None) -> Column:
         return from_variant
     return F.when(parsed.isNotNull(), from_variant).otherwise(F.json_object_keys(text))
 
-
 def decode_objects(
     df: DataFrame,
     text: str | None,
@@ -169,64 +167,53 @@ def decode_objects(
     kept; otherwise they are only checked for type and come out null, ready to
     be overwritten by the feed label and the run clock. Rejected rows carry a
     reason in ``error_col`` and nulls in all eleven columns.
+
+    The steps are a few projections whose expressions are generated as SQL
+    text, each computing values the next one reuses (the parsed variant, each
+    field's value, type and text), so nothing is evaluated twice.
     """
+    passthrough = [c for c in df.columns]
     if parsed is None:
         if text is None:
             raise ValueError("decode_objects needs a text or a parsed column")
-        df = df.withColumn("_v", F.try_parse_json(F.col(text)))
-        parsed_col = F.col("_v")
-        text_col = F.col(text)
-        one_value = F.coalesce(
-            F.json_array_length(F.concat(F.lit("["), text_col, F.lit("]"))) == 1, F.lit(False)
+        t = _q(text)
+        df = df.selectExpr("*", f"try_parse_json({t}) AS _v")
+        v = "_v"
+        one_value = f"coalesce(json_array_length(concat('[', {t}, ']')) = 1, false)"
+        is_object = f"(regexp_extract({t}, r'(?s)^[ \t\r\n]*(.)', 1) = '{{')"
+        keys = (
+            f"CASE WHEN {one_value} AND {is_object} THEN CASE WHEN _v IS NOT NULL "
+            f"THEN map_keys(try_variant_get(_v, '$', 'map<string,variant>')) ELSE json_object_keys({t}) END END"
         )
-        is_object = F.regexp_extract(text_col, r"(?s)^[ \t\r\n]*(.)", 1) == F.lit("{")
     else:
-        parsed_col = F.col(parsed)
-        text_col = F.col(text) if text is not None else None
-        one_value = F.lit(True)
-        is_object = F.try_variant_get(parsed_col, "$", "map<string,variant>").isNotNull()
-
-    df = df.withColumn("_keys", F.when(one_value & is_object, object_keys(parsed_col, text_col)))
-    keys = F.col("_keys")
-    duplicate = F.size(keys) != F.size(F.array_distinct(keys))
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(c) for c in RAW_COLUMNS]))) > 0
-
-    df, fields = _field_columns(df, parsed_col, RAW_COLUMNS)
-    values: dict[str, Column] = {}
-    bads: list[Column] = []
+        v = parsed
+        one_value = "true"
+        keys = f"map_keys(try_variant_get({_q(parsed)}, '$', 'map<string,variant>'))"
+        is_object = "(_keys IS NOT NULL)"
+    df = df.selectExpr("*", f"{keys} AS _keys")
+    df = _add_field_columns(df, v, RAW_COLUMNS)
+
+    values, bads = {}, []
     for name in RAW_COLUMNS:
-        f = fields[name]
-        if name in INTEGER_FIELDS:
-            value, bad = _integer_value(f)
-        elif name == "Revenue":
-            value, bad = _decimal_value(f)
-        elif name == "LastUpdatedTime":
-            value, bad = _timestamp_value(f) if keep_source_fields else (F.lit(None), _text_value(f)[1])
-        elif name == "SourceSystem" and not keep_source_fields:
-            value, bad = F.lit(None), _text_value(f)[1]
-        else:
-            value, bad = _text_value(f)
+        value, bad = _FieldSql(name).conformed(name, keep_source_fields)
         values[name] = value
-        bads.append(bad)
-
-    any_bad = reduce(lambda a, b: a | b, [F.coalesce(b, F.lit(False)) for b in bads])
+        bads.append(f"coalesce({bad}, false)")
+    raw_list = ", ".join(f"'{c}'" for c in RAW_COLUMNS)
     reason = (
-        F.when(~one_value, F.lit(SYNTAX))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .when(parsed_col.isNull() & duplicate, F.lit(DUPLICATE_KEY))
-        .when(parsed_col.isNull(), F.lit(SYNTAX))
-        .when(unknown, F.lit(UNKNOWN_FIELD))
-        .when(any_bad, F.lit(BAD_VALUE))
-    )
-    df = df.withColumn(error_col, reason)
-    ok = F.col(error_col).isNull()
-    out = df.select(
-        "*",
-        *[F.when(ok, values[c]).cast(_raw_type(c)).alias(c) for c in RAW_COLUMNS],
+        f"CASE WHEN NOT {one_value} THEN '{SYNTAX}' "
+        f"WHEN NOT {is_object} THEN '{NOT_OBJECT}' "
+        f"WHEN {_q(v)} IS NULL AND size(_keys) != size(array_distinct(_keys)) THEN '{DUPLICATE_KEY}' "
+        f"WHEN {_q(v)} IS NULL THEN '{SYNTAX}' "
+        f"WHEN size(array_except(_keys, array({raw_list}))) > 0 THEN '{UNKNOWN_FIELD}' "
+        f"WHEN {' OR '.join(bads)} THEN '{BAD_VALUE}' END"
     )
-    out = _drop_field_columns(out.drop("_v", "_keys"), RAW_COLUMNS)
-    return fence(out)
-
+    df = df.selectExpr("*", f"{reason} AS {_q(error_col)}")
+    ok = f"{_q(error_col)} IS NULL"
+    out_cols = [_q(c) for c in passthrough if c not in RAW_COLUMNS] + [_q(error_col)]
+    typed = [
+        f"CAST(CASE WHEN {ok} THEN {values[c]} END AS {_raw_type(c)}) AS {_q(c)}" for c in RAW_COLUMNS
+    ]
+    return fence(df.selectExpr(*out_cols, *typed))
 
 def fence(df: DataFrame) -> DataFrame:
     """Stop later filters from being pushed into the decoding projections.
@@ -238,11 +225,9 @@ def fence(df: DataFrame) -> DataFrame:
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
-
 def _raw_type(name: str) -> str:
     return RAW_SCHEMA[name].dataType.simpleString()
 
-
 def utf8_text(payload: Column) -> Column:
     """The payload bytes as a string when they are valid UTF-8, else null."""
     as_string = payload.cast("string")

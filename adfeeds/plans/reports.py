@@ -299,7 +299,7 @@ def pii_findings(records: DataFrame, columns: list[str]) -> DataFrame:
     cells = records.select(
         "feed",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in columns])).alias("c"),
-    ).filter(F.col("c.text").isNotNull())
+    ).filter(F.col("c.text").isNotNull() & pii.has_match(F.col("c.text")))
     kinds = cells.select("feed", F.col("c.column").alias("column"), pii.match_kinds(F.col("c.text")).alias("kinds"))
     per_cell = kinds.filter(F.size("kinds") > 0).select(
         "feed", "column", F.explode(F.array(*[F.lit(t) for t in pii.INFO_TYPES])).alias("info_type"), "kinds"
