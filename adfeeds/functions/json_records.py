@@ -195,9 +195,12 @@ def decode_objects(
 
     values, bads = {}, []
     for name in RAW_COLUMNS:
-        value, bad = _FieldSql(name).conformed(name, keep_source_fields)
+        f = _FieldSql(name)
+        value, bad = f.conformed(name, keep_source_fields)
         values[name] = value
-        bads.append(f"coalesce({bad}, false)")
+        # Checks on a computed value refer to its column, so each value is computed once.
+        bads.append(f"coalesce({bad.replace('(' + value + ')', _q('_val_' + name))}, false)")
+    df = df.selectExpr("*", *[f"{values[c]} AS {_q('_val_' + c)}" for c in RAW_COLUMNS])
     raw_list = ", ".join(f"'{c}'" for c in RAW_COLUMNS)
     reason = (
         f"CASE WHEN NOT {one_value} THEN '{SYNTAX}' "
@@ -211,7 +214,7 @@ def decode_objects(
     ok = f"{_q(error_col)} IS NULL"
     out_cols = [_q(c) for c in passthrough if c not in RAW_COLUMNS] + [_q(error_col)]
     typed = [
-        f"CAST(CASE WHEN {ok} THEN {values[c]} END AS {_raw_type(c)}) AS {_q(c)}" for c in RAW_COLUMNS
+        f"CAST(CASE WHEN {ok} THEN {_q('_val_' + c)} END AS {_raw_type(c)}) AS {_q(c)}" for c in RAW_COLUMNS
     ]
     return fence(df.selectExpr(*out_cols, *typed))
 

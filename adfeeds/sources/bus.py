@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adfeeds.functions.json_records import ENCODING, decode_objects, utf8_text
 from adfeeds.functions.stamps import clock
 from adfeeds.schema import LABEL_MESSAGES, RAW_COLUMNS
+from adfeeds.sources.spread import spread
 
 BUS_SCHEMA = "msg_id BIGINT, publish_time TIMESTAMP, received_at TIMESTAMP, ordering_key STRING, payload BINARY"
 
@@ -25,19 +26,6 @@ def read_bus(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(BUS_SCHEMA).parquet(path))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy decoding every task slot when the input has fewer splits than slots.
-
-    Large inputs come in many splits and pass through unchanged; only a small
-    input (a few row groups) is spread round-robin over the default
-    parallelism before decoding.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def decode_deliveries(bus: DataFrame) -> DataFrame:
     """Decode every delivery: msg_id, publish_time, received_at, _error and the raw columns.
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfeeds.sources.spread import spread
+
 RELAY_SCHEMA = "file_path STRING, modified_at TIMESTAMP, size_bytes BIGINT, content BINARY"
 
 
 def read_relay(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RELAY_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RELAY_SCHEMA).parquet(path))
 
 
 def file_lines(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:

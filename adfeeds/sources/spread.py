@@ -1,0 +1,18 @@
+"""Spread small inputs over all task slots before CPU-heavy parsing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding every task slot when the input has fewer splits than slots.
+
+    Large inputs come in many splits and pass through unchanged; only a small
+    input (a few row groups) is spread round-robin over the default
+    parallelism before decoding.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
