@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfeeds.functions.tokens import token_text
 
@@ -141,40 +142,42 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def publish_batches(messages: DataFrame, value: str = "value", order_by: tuple[str, ...] = ()) -> DataFrame:
-    """Pack messages into publish batches: batch_id, messages and bytes.
+def assign_publish_batches(messages: DataFrame, value: str = "value", order_by: tuple[str, ...] = ()) -> DataFrame:
+    """Tag each message with ``publish_batch``, packing messages into bus publish batches.
 
     Within a partition, messages are taken in ``order_by`` order (sorted
     within the partition, no shuffle) and packed greedily so that every batch
     holds 1 to 1,000 messages and at most 100,000 bytes of UTF-8 text, unless
-    one message alone is larger. ``batch_id`` combines the partition and a
-    running number, so it is unique across partitions.
+    one message alone is larger. The id combines the partition and a running
+    number, so it is unique across partitions.
     """
-    df = messages.select(F.octet_length(F.col(value)).cast("bigint").alias("_bytes"), *order_by)
+    df = messages.withColumn("_bytes", F.octet_length(F.col(value)).cast("bigint"))
     if order_by:
         df = df.sortWithinPartitions(*order_by)
-    df = df.select("_bytes")
+    names = df.columns
+    out_schema = T.StructType([*df.schema.fields, T.StructField("publish_batch", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        ids, counts, sizes = [], [], []
         n, total, seq = 0, 0, 0
         for batch in batches:
-            for b in batch.column(0).to_pylist():
+            ids = []
+            for b in batch.column(names.index("_bytes")).to_pylist():
                 if n and (n >= MAX_PUBLISH_MESSAGES or total + b > MAX_PUBLISH_BYTES):
-                    ids.append((part << 32) | seq)
-                    counts.append(n)
-                    sizes.append(total)
                     seq, n, total = seq + 1, 0, 0
                 n += 1
                 total += b
-        if n:
-            ids.append((part << 32) | seq)
-            counts.append(n)
-            sizes.append(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(sizes, pa.int64())],
-            names=["batch_id", "messages", "bytes"],
-        )
-
-    return df.mapInArrow(pack, "batch_id BIGINT, messages BIGINT, bytes BIGINT")
+                ids.append((part << 32) | seq)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(ids, pa.int64())], names=[*batch.schema.names, "publish_batch"]
+            )
+
+    return df.mapInArrow(pack, out_schema).drop("_bytes")
+
+
+def publish_batches(messages: DataFrame, value: str = "value", order_by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish batches of ``messages``: batch_id, messages and bytes (see :func:`assign_publish_batches`)."""
+    tagged = assign_publish_batches(messages, value, order_by)
+    return tagged.groupBy(F.col("publish_batch").alias("batch_id")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length(F.col(value))).cast("bigint").alias("bytes")
+    )

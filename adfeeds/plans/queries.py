@@ -247,46 +247,57 @@ def count_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and UTC day of the window time: records, impressions, clicks and exact revenue."""
     return reports.site_daily_performance(feeds(spark, folder).accepted())
 
 
 def click_through_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site: summed impressions and clicks of records carrying both, and clicks / impressions."""
     return reports.click_through_by_site(feeds(spark, folder).accepted())
 
 
 def revenue_by_salesperson_token(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and exact revenue per salesperson id token, every feed tokenized; null ids form one group."""
     return reports.revenue_by(feeds(spark, folder).accepted(every_feed_policy()), "SalespersonId")
 
 
 def revenue_by_ad_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, impressions and exact revenue per ad Type exactly as delivered (null is a group)."""
     return reports.revenue_by(feeds(spark, folder).accepted(), "Type", with_impressions=True)
 
 
 def product_mix_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product code in the |-separated Products field: records listing it and all its mentions."""
     return reports.product_mix_counts(feeds(spark, folder).accepted())
 
 
 def hot_site_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites holding at least 1% of all keyed records, with their share (to plan for skew)."""
     return reports.hot_sites(reports.count_by_site(feeds(spark, folder).accepted()))
 
 
 def approx_heavy_hitter_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites at about 1% or more of keyed records, from one partially aggregated counting pass."""
     return reports.heavy_hitters(reports.count_by_site(feeds(spark, folder).accepted()))
 
 
 def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of two or more ingested records equal on the nine data columns, with the group size."""
     return reports.duplicate_records(feeds(spark, folder).accepted(files_policy()))
 
 
 def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: how many records carry each shape of the free-text Date field."""
     return reports.date_shapes(feeds(spark, folder).accepted())
 
 
 def approx_distinct_sites_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct sites per UTC hour of the window time, across feeds."""
     return reports.approx_distinct_sites_per_hour(feeds(spark, folder).accepted())
 
 
 def approx_revenue_quantiles_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site: exact count and approximate median, 90th and 99th percentile of Revenue."""
     return reports.approx_revenue_quantiles(feeds(spark, folder).accepted())
 
 
@@ -303,15 +314,18 @@ def _rejected(f: Feeds) -> DataFrame:
 
 
 def feed_volume_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and rejected records per feed and UTC hour of the feed's window time."""
     f = feeds(spark, folder)
     return reports.feed_volume_by_hour(f.accepted(), _rejected(f))
 
 
 def reject_reasons_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine rows per feed and reason."""
     return reports.reject_reasons(_rejected(feeds(spark, folder)))
 
 
 def inspect_pii_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail, phone and IPv4 findings per feed and text column, counted without the values."""
     cols = [c for c in RAW_COLUMNS if c in ("SiteTag", "Type", "Products", "Salesperson", "SalespersonId", "Date")]
     return reports.pii_findings(feeds(spark, folder).accepted(), cols)
 
@@ -411,14 +425,17 @@ def _sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_from_count_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """True per-site per-window totals from the count sink, ignoring replays, repeats and legacy rows."""
     return deltas.totals_from_sink(_sink(spark, folder)).select("SiteTag", "window_start", "window_end", "TagCount")
 
 
 def drop_replayed_count_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The count sink without legacy rows, repeated rows and replayed batch writes."""
     return deltas.genuine_deltas(_sink(spark, folder))
 
 
 def upsert_window_totals(spark: SparkSession, folder: str, cut=DEFAULT_CUT) -> DataFrame:
+    """Totals before ``cut`` merged with the deltas written from ``cut`` on."""
     return deltas.upsert_at_cut(_sink(spark, folder), cut)
 
 
@@ -435,6 +452,7 @@ def reconcile_counts_with_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_site_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The count sink's window totals rolled up to UTC hours per site."""
     t = deltas.totals_from_sink(_sink(spark, folder))
     return t.groupBy("SiteTag", F.date_trunc("hour", "window_start").alias("hour_start")).agg(
         F.sum("TagCount").cast("bigint").alias("TagCount")

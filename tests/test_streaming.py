@@ -80,3 +80,27 @@ def test_running_and_delta_counts(spark, replay, scratch):
     assert d.filter(F.col("TagCount") == 0).count() == 0
     total = d.groupBy("window_start").agg(F.sum("TagCount").alias("TagCount"))
     assert _by_window(total.collect()) == {0: 5, 30: 3, 60: 1}
+
+
+def test_relay_stream_publishes_each_line_once(spark, scratch):
+    from adfeeds.streaming import relay as srelay
+
+    folder = f"{scratch}/ndjson"
+    os.makedirs(folder)
+    # Made-up NDJSON files: blank and whitespace lines, CR LF, a missing final newline.
+    files = {
+        "a.json": b'{"SiteTag":"a"}\r\n\r\n  \n{"SiteTag":"b"}\n',
+        "b.json": b"\n".join(b'{"n":%d}' % i for i in range(2500)),
+    }
+    for name, content in files.items():
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(content)
+    out = f"{scratch}/bus"
+    q = srelay.start_relay(srelay.relay_files_stream(spark, f"{folder}/*.json"), srelay.folder_publisher(out),
+                           f"{scratch}/ck-relay", trigger={"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == 2502
+    assert got.select("file_path", "line_no").distinct().count() == 2502
+    sizes = got.groupBy("batch_id", "publish_batch").count().collect()
+    assert all(1 <= r["count"] <= 1000 for r in sizes)
