@@ -104,3 +104,13 @@ def test_relay_stream_publishes_each_line_once(spark, scratch):
     assert got.select("file_path", "line_no").distinct().count() == 2502
     sizes = got.groupBy("batch_id", "publish_batch").count().collect()
     assert all(1 <= r["count"] <= 1000 for r in sizes)
+
+
+def test_stateful_deltas_drop_rows_of_closed_windows(spark, replay, scratch):
+    def keep(batch, batch_id):
+        batch.withColumn("bid", F.lit(batch_id)).write.mode("overwrite").parquet(f"{scratch}/sd/batch_id={batch_id}")
+
+    _run(sw.stateful_deltas(_stream(spark, replay)).writeStream.outputMode("append").foreachBatch(keep), f"{scratch}/ck5")
+    rows = spark.read.parquet(f"{scratch}/sd").collect()
+    firings = sorted((r["bid"], int((r["window_start"] - T0).total_seconds()), r["TagCount"]) for r in rows)
+    assert firings == [(0, 0, 2), (1, 0, 1), (1, 30, 2), (3, 30, 1), (4, 60, 1)]
