@@ -9,6 +9,7 @@ from adfeeds.functions.json_records import decode_objects
 from adfeeds.sources import bus
 from tests import brute
 
+# Records made up for the test (names, ids and values are invented).
 CASES = [
     ('{"SiteTag":"a","SourceSystem":"x","LastUpdatedTime":"y"}', None),
     ('{"SiteTag":12,"Impressions":"7"}', None),
