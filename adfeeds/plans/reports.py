@@ -86,16 +86,22 @@ def revenue_by(accepted: DataFrame, key: str, with_impressions: bool = False) ->
 def product_mix_counts(accepted: DataFrame) -> DataFrame:
     """Per product code: records listing it and all its mentions.
 
-    Codes are split out with ``explode``; the first aggregation collapses
-    repeats within a record, so a hot code is pre-aggregated per record before
-    the per-code exchange.
+    Each record's codes are split and counted within the row (array
+    functions, no shuffle); only one (code, mentions) pair per distinct code
+    of a record is exploded, and the per-code totals aggregate partially
+    before the single exchange, so a hot code costs one partial row per task.
     """
-    codes = accepted.filter(F.col("Products").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_rec"), F.explode(F.split("Products", r"\|", -1)).alias("code")
+    codes = F.filter(F.split("Products", r"\|", -1), lambda c: c != "")
+    per_record = accepted.filter(F.col("Products").isNotNull()).select(codes.alias("_codes")).select(
+        F.explode(
+            F.transform(
+                F.array_distinct("_codes"),
+                lambda c: F.struct(c.alias("code"), F.size(F.filter("_codes", lambda x: x == c)).alias("n")),
+            )
+        ).alias("p")
     )
-    per_record = codes.filter(F.col("code") != "").groupBy("_rec", "code").agg(F.count(F.lit(1)).alias("_n"))
-    return per_record.groupBy("code").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("_n").cast("bigint").alias("mentions")
+    return per_record.groupBy(F.col("p.code").alias("code")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("p.n").cast("bigint").alias("mentions")
     )
 
 
@@ -183,17 +189,28 @@ def approx_distinct_sites_per_hour(accepted: DataFrame, rsd: float = 0.01) -> Da
 
 
 def approx_revenue_quantiles(accepted: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per site: exact count and approximate p50, p90, p99 of Revenue (each an actual value)."""
-    rev = F.col("Revenue")
-    return (
-        accepted.filter(F.col("SiteTag").isNotNull() & rev.isNotNull())
-        .groupBy("SiteTag")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(rev, 0.5, accuracy).cast("decimal(38,9)").alias("p50"),
-            F.percentile_approx(rev, 0.9, accuracy).cast("decimal(38,9)").alias("p90"),
-            F.percentile_approx(rev, 0.99, accuracy).cast("decimal(38,9)").alias("p99"),
-        )
+    """Per site: exact count and approximate p50, p90, p99 of Revenue, each an actual Revenue value.
+
+    ``percentile_approx`` ranks values as doubles, and a long DECIMAL(38,9)
+    may not survive the trip back, so the quantiles are found in two passes:
+    the first gives each site's approximate quantile as a double (rank error
+    within ``n / accuracy``), the second picks the least exact Revenue of the
+    site whose double equals it. Both passes are partial aggregations; the
+    per-site table joined in the second has one row per site.
+    """
+    keyed = accepted.filter(F.col("SiteTag").isNotNull() & F.col("Revenue").isNotNull()).select(
+        "SiteTag", "Revenue", F.col("Revenue").cast("double").alias("_d")
+    )
+    qs = (0.5, 0.9, 0.99)
+    approx = keyed.groupBy("SiteTag").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_d", list(qs), accuracy).alias("_q")
+    )
+    hits = keyed.join(approx, "SiteTag").select(
+        "SiteTag", "n", *[F.when(F.col("_d") == F.col("_q")[i], F.col("Revenue")).alias(f"_p{i}") for i in range(len(qs))]
+    )
+    picked = hits.groupBy("SiteTag").agg(F.max("n").alias("n"), *[F.min(f"_p{i}").alias(f"_p{i}") for i in range(len(qs))])
+    return picked.select(
+        "SiteTag", "n", *[F.col(f"_p{i}").cast("decimal(38,9)").alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
     )
 
 
