@@ -277,8 +277,8 @@ def hot_site_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_hitter_sites(spark: SparkSession, folder: str) -> DataFrame:
-    """Sites at about 1% or more of keyed records, from one partially aggregated counting pass."""
-    return reports.heavy_hitters(reports.count_by_site(feeds(spark, folder).accepted()))
+    """Sites at about 1% or more of keyed records, estimated in one bounded-memory pass."""
+    return reports.heavy_hitters(feeds(spark, folder).accepted())
 
 
 def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:

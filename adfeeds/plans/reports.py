@@ -214,19 +214,22 @@ def approx_revenue_quantiles(accepted: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def heavy_hitters(site_counts: DataFrame, support: float = 0.01, slack: float = 0.0005) -> DataFrame:
-    """Sites at or above ``support`` of all keyed records.
-
-    ``site_counts`` comes from one partially aggregated pass (map-side
-    combine keeps one counter per site per task), so memory per task is
-    bounded by the number of sites, not rows. Reporting at
-    ``support - slack`` keeps every site at ``support`` and none below
-    ``support - 2 * slack``.
+def heavy_hitters(records: DataFrame, support: float = 0.01, k: int = 2000) -> DataFrame:
+    """Sites with at least ``support`` of all keyed records, from one bounded-memory pass.
+
+    A Misra-Gries summary of ``k`` counters per task undercounts each site by
+    at most N / (k + 1) (0.05% of N for k = 2000). Reporting estimates at or
+    above ``support - 1 / (2 (k + 1))`` of N keeps every site at ``support``
+    and no site below ``support - 1 / (k + 1)``; N itself is an exact count.
     """
-    df = with_totals(site_counts, _n=F.sum("TagCount"))
-    return df.filter(F.col("TagCount") >= F.lit(support - slack) * F.col("_n")).select(
-        "SiteTag", F.col("TagCount").alias("est_records")
-    )
+    from adfeeds.operators.sketches import misra_gries
+
+    keyed = records.filter(F.col("SiteTag").isNotNull())
+    est = misra_gries(keyed, "SiteTag", k)
+    n = keyed.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    est = est.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
+    bar = support - 1.0 / (2 * (k + 1))
+    return est.filter(F.col("est") >= F.lit(bar) * F.col("_n")).select("SiteTag", F.col("est").alias("est_records"))
 
 
 # --- anomalies -------------------------------------------------------------------

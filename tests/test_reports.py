@@ -144,3 +144,30 @@ def test_volume_anomalies_match_definition(spark, data_dir):
                 exp[(site, h)] = c
     got = {(r[0], r[1]): r[2] for r in q.site_volume_anomalies(spark, folder).collect()}
     assert got == exp
+
+
+def test_heavy_hitters_within_bounds(spark, records):
+    folder, _, rows = records
+    sites = collections.Counter(r["SiteTag"] for r in rows if r["SiteTag"] is not None)
+    n = sum(sites.values())
+    got = {r[0]: r[1] for r in q.approx_heavy_hitter_sites(spark, folder).collect()}
+    for s, c in sites.items():
+        if c >= 0.01 * n:
+            assert s in got
+        if c < 0.009 * n:
+            assert s not in got
+    for s, est in got.items():
+        assert abs(est - sites[s]) <= 0.001 * n
+
+
+def test_misra_gries_with_few_counters(spark):
+    from adfeeds.operators.sketches import misra_gries
+
+    # Made-up keys: one hot key with a third of the rows and a long tail.
+    keys = ["hot"] * 3000 + [f"k{i % 500}" for i in range(6000)]
+    df = spark.createDataFrame([(k,) for k in keys], "SiteTag STRING").repartition(4)
+    est = {r[0]: r[1] for r in misra_gries(df, "SiteTag", k=20).collect()}
+    exact = collections.Counter(keys)
+    for key, e in est.items():
+        assert exact[key] - len(keys) / 21 <= e <= exact[key]
+    assert est["hot"] >= 3000 - len(keys) / 21
