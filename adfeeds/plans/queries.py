@@ -51,8 +51,14 @@ def token_key() -> bytes:
     return env.encode("utf-8") if env else DEMO_KEY
 
 
+def utc(spark: SparkSession) -> SparkSession:
+    """Hours and days in these jobs are UTC: pin the session time zone before building plans."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def feeds(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> Feeds:
-    return Feeds(spark, FeedPaths.in_folder(folder), now)
+    return Feeds(utc(spark), FeedPaths.in_folder(folder), now)
 
 
 def files_policy() -> Policy:
@@ -364,7 +370,7 @@ def field_coercion_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def relay_ndjson_to_bus(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the relay job publishes: one per non-blank line."""
-    return relay.relay_messages(relay.read_relay(spark, FeedPaths.in_folder(folder).relay))
+    return relay.relay_messages(relay.read_relay(utc(spark), FeedPaths.in_folder(folder).relay))
 
 
 def relay_publish_batching(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,7 +427,7 @@ def count_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sink(spark: SparkSession, folder: str) -> DataFrame:
-    return deltas.read_count_sink(spark, FeedPaths.in_folder(folder).tag_counts)
+    return deltas.read_count_sink(utc(spark), FeedPaths.in_folder(folder).tag_counts)
 
 
 def totals_from_count_deltas(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,3 +170,50 @@ def test_partner_pulls_cover_snapshot(spark, data_dir):
         pulled += [r[0] for r in partner.pull_changes(p, a, b).select("row_id").collect()]
     assert sorted(pulled) == sorted(snap)
     assert json.dumps(sorted(set(pulled))) == json.dumps(sorted(snap))
+
+
+def test_partner_over_jdbc_matches_parquet(spark, data_dir):
+    """Read the partner table through JDBC (in-memory embedded Derby, no server) with range partitions."""
+    path = f"{data_dir}/sf0.001/partner_db.parquet"
+    p = partner.read_partner(spark, path)
+    url = "jdbc:derby:memory:partner_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    ddl = (
+        "CREATE TABLE district_m (row_id BIGINT, SiteTag VARCHAR(4000), Type VARCHAR(4000), Products VARCHAR(32000), "
+        "Impressions BIGINT, Revenue DECIMAL(18,6), Salesperson VARCHAR(4000), SalespersonId VARCHAR(4000), "
+        "Clicks BIGINT, Date VARCHAR(400), SourceSystem VARCHAR(400), LastUpdatedTime TIMESTAMP, updated_at TIMESTAMP)"
+    )
+    jvm = spark.sparkContext._jvm
+    jvm.java.lang.Class.forName(props["driver"])
+    conn = jvm.java.sql.DriverManager.getConnection(url)
+    conn.createStatement().execute(ddl)
+    cols = [f.name for f in p.schema.fields]
+    stmt = conn.prepareStatement(f"INSERT INTO district_m ({', '.join(cols)}) VALUES ({', '.join('?' * len(cols))})")
+    types = jvm.java.sql.Types
+    for row in p.collect():
+        for i, (c, v) in enumerate(zip(cols, row), start=1):
+            kind = p.schema[c].dataType.simpleString()
+            if v is None:
+                stmt.setNull(i, {"bigint": types.BIGINT, "timestamp": types.TIMESTAMP}.get(
+                    kind, types.DECIMAL if kind.startswith("decimal") else types.VARCHAR))
+            elif kind == "bigint":
+                stmt.setLong(i, v)
+            elif kind == "timestamp":
+                stmt.setTimestamp(i, jvm.java.sql.Timestamp.valueOf(v.strftime("%Y-%m-%d %H:%M:%S.%f")))
+            elif kind.startswith("decimal"):
+                stmt.setBigDecimal(i, jvm.java.math.BigDecimal(str(v)))
+            else:
+                stmt.setString(i, v)
+        stmt.executeUpdate()
+    conn.close()
+    lo, hi = p.agg(F.min("row_id"), F.max("row_id")).first()
+    via_jdbc = partner.read_partner_jdbc(spark, url, "district_m", lower_bound=lo, upper_bound=hi + 1,
+                                         num_partitions=4, properties=props)
+    assert via_jdbc.rdd.getNumPartitions() == 4
+    a = sorted(tuple(r) for r in partner.partner_rows(via_jdbc, "2024-02-01 00:00:00").collect())
+    b = sorted(tuple(r) for r in partner.partner_rows(p, "2024-02-01 00:00:00").collect())
+    assert a == b
+    t0, t1 = p.agg(F.min("updated_at"), F.max("updated_at")).first()
+    pulled = partner.pull_changes(via_jdbc, t0, t1)
+    assert "updated_at" in pulled._jdf.queryExecution().executedPlan().toString()
+    assert pulled.count() == p.filter((F.col("updated_at") > t0) & (F.col("updated_at") <= t1)).count()
