@@ -89,5 +89,5 @@ class Policy:
         )
 
     def apply(self, df: DataFrame, feed: str) -> DataFrame:
-        cols = self.columns.get(feed, ())
+        cols = [c for c in self.columns.get(feed, ()) if c in df.columns]
         return tokenize_columns(df, cols, self.key) if cols else df

@@ -86,6 +86,10 @@ class Feeds:
     def messages(self) -> DataFrame:
         return bus.accepted_messages(self.bus_decoded, self.now)
 
+    def messages_with(self, columns) -> DataFrame:
+        """Accepted messages with only ``columns`` of the raw ones (a narrower deduplication)."""
+        return bus.accepted_messages(bus.distinct_columns(self.bus_table, columns), self.now, columns)
+
     @cached_property
     def rest_rows(self) -> DataFrame:
         return rest.explode_pages(self.api_table, self.now)
@@ -115,10 +119,18 @@ class Feeds:
         return landed.quarantine_records(self.csv_records)
 
     # -- conformed and unioned ----------------------------------------------
-    def conformed(self, policy: Policy | None = None) -> dict[str, DataFrame]:
-        """Each feed as ``feed, window_time`` plus the raw columns, de-identified under ``policy``."""
+    def conformed(self, policy: Policy | None = None, columns=None) -> dict[str, DataFrame]:
+        """Each feed as ``feed, window_time`` plus the raw columns, de-identified under ``policy``.
+
+        ``columns`` limits the raw columns to those a job needs; the message
+        feed then deduplicates redeliveries on just those columns.
+        """
+        cols = list(RAW_COLUMNS) if columns is None else [c for c in RAW_COLUMNS if c in columns]
+        messages = self.messages if columns is None else bus.accepted_messages(
+            bus.distinct_columns(self.bus_table, cols), self.now, cols
+        )
         parts = {
-            FEED_MESSAGES: (self.messages, "publish_time"),
+            FEED_MESSAGES: (messages, "publish_time"),
             FEED_REST: (self.rest_rows, "fetched_at"),
             FEED_FILES: (self.csv_rows, "first_modified"),
             FEED_DATABASE: (self.database_rows, "updated_at"),
@@ -127,14 +139,12 @@ class Feeds:
         for feed, (df, time_col) in parts.items():
             if policy is not None:
                 df = policy.apply(df, feed)
-            out[feed] = df.select(
-                F.lit(feed).alias("feed"), F.col(time_col).alias("window_time"), *RAW_COLUMNS
-            )
+            out[feed] = df.select(F.lit(feed).alias("feed"), F.col(time_col).alias("window_time"), *cols)
         return out
 
-    def accepted(self, policy: Policy | None = None) -> DataFrame:
+    def accepted(self, policy: Policy | None = None, columns=None) -> DataFrame:
         """Bag union of the four conformed feeds, by column name, duplicates kept."""
-        return union_feeds(*self.conformed(policy).values())
+        return union_feeds(*self.conformed(policy, columns).values())
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:

@@ -89,12 +89,12 @@ def dedupe_bus_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_records_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct accepted messages per exact SiteTag text, null as its own key."""
-    return reports.records_by_key(feeds(spark, folder).messages, "SiteTag")
+    return reports.records_by_key(feeds(spark, folder).messages_with(("SiteTag",)), "SiteTag")
 
 
 def count_site_windows(spark: SparkSession, folder: str, size: str = "30 seconds") -> DataFrame:
     """Distinct accepted messages per SiteTag per tumbling publish-time window."""
-    return window_counts(feeds(spark, folder).messages, "SiteTag", "publish_time", size)
+    return window_counts(feeds(spark, folder).messages_with(("SiteTag",)), "SiteTag", "publish_time", size)
 
 
 def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Site-hours whose message count is at least 4 deviations above the site's hourly mean."""
-    return reports.volume_anomalies(feeds(spark, folder).messages)
+    return reports.volume_anomalies(feeds(spark, folder).messages_with(("SiteTag",)))
 
 
 def redact_pii_in_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +229,7 @@ def deidentify_every_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each feed contributes to the bag union."""
-    return feeds(spark, folder).accepted().groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
+    return feeds(spark, folder).accepted(columns=()).groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def tag_feed_and_stamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +239,7 @@ def tag_feed_and_stamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per SiteTag per 30-second window across the four feeds."""
-    return window_counts(feeds(spark, folder).accepted(), "SiteTag", "window_time")
+    return window_counts(feeds(spark, folder).accepted(columns=("SiteTag",)), "SiteTag", "window_time")
 
 
 def format_count_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,42 +249,48 @@ def format_count_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted records per non-null SiteTag across all feeds."""
-    return reports.count_by_site(feeds(spark, folder).accepted())
+    return reports.count_by_site(feeds(spark, folder).accepted(columns=("SiteTag",)))
 
 
 def site_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and UTC day of the window time: records, impressions, clicks and exact revenue."""
-    return reports.site_daily_performance(feeds(spark, folder).accepted())
+    return reports.site_daily_performance(
+        feeds(spark, folder).accepted(columns=("SiteTag", "Impressions", "Clicks", "Revenue"))
+    )
 
 
 def click_through_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Per site: summed impressions and clicks of records carrying both, and clicks / impressions."""
-    return reports.click_through_by_site(feeds(spark, folder).accepted())
+    return reports.click_through_by_site(feeds(spark, folder).accepted(columns=("SiteTag", "Impressions", "Clicks")))
 
 
 def revenue_by_salesperson_token(spark: SparkSession, folder: str) -> DataFrame:
     """Records and exact revenue per salesperson id token, every feed tokenized; null ids form one group."""
-    return reports.revenue_by(feeds(spark, folder).accepted(every_feed_policy()), "SalespersonId")
+    return reports.revenue_by(
+        feeds(spark, folder).accepted(every_feed_policy(), columns=("SalespersonId", "Revenue")), "SalespersonId"
+    )
 
 
 def revenue_by_ad_type(spark: SparkSession, folder: str) -> DataFrame:
     """Records, impressions and exact revenue per ad Type exactly as delivered (null is a group)."""
-    return reports.revenue_by(feeds(spark, folder).accepted(), "Type", with_impressions=True)
+    return reports.revenue_by(
+        feeds(spark, folder).accepted(columns=("Type", "Impressions", "Revenue")), "Type", with_impressions=True
+    )
 
 
 def product_mix_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per product code in the |-separated Products field: records listing it and all its mentions."""
-    return reports.product_mix_counts(feeds(spark, folder).accepted())
+    return reports.product_mix_counts(feeds(spark, folder).accepted(columns=("Products",)))
 
 
 def hot_site_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sites holding at least 1% of all keyed records, with their share (to plan for skew)."""
-    return reports.hot_sites(reports.count_by_site(feeds(spark, folder).accepted()))
+    return reports.hot_sites(reports.count_by_site(feeds(spark, folder).accepted(columns=("SiteTag",))))
 
 
 def approx_heavy_hitter_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Sites at about 1% or more of keyed records, estimated in one bounded-memory pass."""
-    return reports.heavy_hitters(feeds(spark, folder).accepted())
+    return reports.heavy_hitters(feeds(spark, folder).accepted(columns=("SiteTag",)))
 
 
 def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,17 +300,17 @@ def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: how many records carry each shape of the free-text Date field."""
-    return reports.date_shapes(feeds(spark, folder).accepted())
+    return reports.date_shapes(feeds(spark, folder).accepted(columns=("Date",)))
 
 
 def approx_distinct_sites_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of distinct sites per UTC hour of the window time, across feeds."""
-    return reports.approx_distinct_sites_per_hour(feeds(spark, folder).accepted())
+    return reports.approx_distinct_sites_per_hour(feeds(spark, folder).accepted(columns=("SiteTag",)))
 
 
 def approx_revenue_quantiles_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Per site: exact count and approximate median, 90th and 99th percentile of Revenue."""
-    return reports.approx_revenue_quantiles(feeds(spark, folder).accepted())
+    return reports.approx_revenue_quantiles(feeds(spark, folder).accepted(columns=("SiteTag", "Revenue")))
 
 
 def _rejected(f: Feeds) -> DataFrame:
@@ -322,7 +328,7 @@ def _rejected(f: Feeds) -> DataFrame:
 def feed_volume_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected records per feed and UTC hour of the feed's window time."""
     f = feeds(spark, folder)
-    return reports.feed_volume_by_hour(f.accepted(), _rejected(f))
+    return reports.feed_volume_by_hour(f.accepted(columns=()), _rejected(f))
 
 
 def reject_reasons_by_feed(spark: SparkSession, folder: str) -> DataFrame:

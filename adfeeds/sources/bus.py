@@ -47,17 +47,28 @@ def distinct_decoded(bus: DataFrame) -> DataFrame:
     exchange; ``first()`` over text and DECIMAL(38,9) columns would instead
     force a sort-based aggregate.
     """
+    return distinct_columns(bus, RAW_COLUMNS)
+
+
+def distinct_columns(bus: DataFrame, columns) -> DataFrame:
+    """As :func:`distinct_decoded`, keeping only ``columns`` of the raw ones.
+
+    ``msg_id`` determines the decoded row, so deduplicating on it plus the
+    needed columns is exact, and the exchange carries only those columns.
+    """
     decoded = decode_deliveries(bus)
-    return decoded.select("msg_id", "publish_time", "_error", *RAW_COLUMNS).distinct()
+    keep = [c for c in RAW_COLUMNS if c in columns]
+    return decoded.select("msg_id", "publish_time", "_error", *keep).distinct()
 
 
-def accepted_messages(decoded: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
+def accepted_messages(decoded: DataFrame, now: dt.datetime | str | None = None, columns=RAW_COLUMNS) -> DataFrame:
     """Accepted messages labelled with the feed and stamped with the run clock."""
+    keep = [c for c in RAW_COLUMNS if c in columns]
     return (
         decoded.filter(F.col("_error").isNull())
         .withColumn("SourceSystem", F.lit(LABEL_MESSAGES))
         .withColumn("LastUpdatedTime", clock(now))
-        .select("msg_id", "publish_time", *RAW_COLUMNS)
+        .select("msg_id", "publish_time", *keep)
     )
 
 
