@@ -12,6 +12,7 @@ so one bad element never hides its neighbours.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from adfeeds.functions.json_records import NOT_OBJECT, SYNTAX, decode_objects
 from adfeeds.functions.stamps import clock
-from adfeeds.schema import LABEL_REST, RAW_COLUMNS
+from adfeeds.schema import LABEL_REST, RAW_COLUMNS, RAW_SCHEMA
 
 API_SCHEMA = "page_id BIGINT, api_url STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
 
@@ -80,9 +81,23 @@ def split_json_array(text: str) -> list[str]:
     return out
 
 
+def _reject_constant(_name):
+    raise ValueError("not JSON")
+
+
+def _valid_ignoring_duplicates(text: str) -> bool:
+    """Whether ``text`` is strict JSON, repeated keys allowed (those are judged per element)."""
+    try:
+        json.loads(text, object_pairs_hook=lambda pairs: None, parse_constant=_reject_constant)
+    except ValueError:
+        return False
+    return True
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _split_bodies(bodies: pd.Series) -> pd.Series:
-    return bodies.map(split_json_array)
+    """Element texts of bodies the variant parser refused; null for a body that is not strict JSON."""
+    return bodies.map(lambda b: split_json_array(b) if _valid_ignoring_duplicates(b) else None)
 
 
 def _elements(checked: DataFrame) -> DataFrame:
@@ -94,12 +109,15 @@ def _elements(checked: DataFrame) -> DataFrame:
     parsed = decode_objects(parsed, None, parsed="_e").withColumn(
         "_error", F.when(F.is_variant_null("_e"), F.lit(NOT_OBJECT)).otherwise(F.col("_error"))
     ).drop("_e")
-    refused = ok.filter(F.col("_v").isNull()).select(
-        "page_id", "fetched_at", F.posexplode(_split_bodies("body")).alias("pos", "_t")
-    )
+    split = ok.filter(F.col("_v").isNull()).select("page_id", "fetched_at", _split_bodies("body").alias("_parts"))
+    refused = split.select("page_id", "fetched_at", F.posexplode("_parts").alias("pos", "_t"))
     refused = decode_objects(refused, "_t").drop("_t")
+    not_json = split.filter(F.col("_parts").isNull()).select(
+        "page_id", F.lit(None).cast("bigint").alias("pos"), "fetched_at", F.lit(SYNTAX).alias("_error"),
+        *[F.lit(None).cast(RAW_SCHEMA[c].dataType).alias(c) for c in RAW_COLUMNS],
+    )
     cols = ["page_id", F.col("pos").cast("bigint").alias("pos"), "fetched_at", "_error", *RAW_COLUMNS]
-    return parsed.select(*cols).unionByName(refused.select(*cols))
+    return parsed.select(*cols).unionByName(refused.select(*cols)).unionByName(not_json.select(*cols))
 
 
 def explode_pages(pages: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
@@ -142,4 +160,5 @@ def element_objects(pages: DataFrame) -> DataFrame:
     refused = ok.filter(F.col("_v").isNull()).select(
         "page_id", F.posexplode(_split_bodies("body")).alias("pos", "_t")
     ).withColumn("_p", F.try_parse_json("_t"))
+    # Bodies that are not strict JSON explode to nothing here; they are rejected whole.
     return parsed.unionByName(refused)

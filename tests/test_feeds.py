@@ -217,3 +217,24 @@ def test_partner_over_jdbc_matches_parquet(spark, data_dir):
     pulled = partner.pull_changes(via_jdbc, t0, t1)
     assert "updated_at" in pulled._jdf.queryExecution().executedPlan().toString()
     assert pulled.count() == p.filter((F.col("updated_at") > t0) & (F.col("updated_at") <= t1)).count()
+
+
+def test_rest_body_level_syntax_and_element_duplicates(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 3, 4)
+    # Made-up bodies: a raw control character inside a string, and a repeated key in one element.
+    bodies = [
+        (1, "u", t, 200, '[{"SiteTag":"a\x01b"}]'),
+        (2, "u", t, 200, '[{"SiteTag":"a","SiteTag":"b"},{"SiteTag":"c"},null]'),
+        (3, "u", t, 200, "[]"),
+        (4, "u", t, 500, "[]"),
+        (5, "u", t, 200, '{"SiteTag":"a"}'),
+        (6, "u", t, 200, "  "),
+    ]
+    pages = spark.createDataFrame(bodies, rest.API_SCHEMA)
+    bad = sorted((r[0], r[1], r[2]) for r in rest.quarantine_pages(pages).select("page_id", "pos", "reason").collect())
+    ok = sorted((r[0], r[1], r[2]) for r in rest.explode_pages(pages).select("page_id", "pos", "SiteTag").collect())
+    assert ok == [(2, 1, "c")]
+    assert bad == sorted([(1, None, "syntax"), (2, 0, "duplicate_key"), (2, 2, "not_object"),
+                          (4, None, "http_status"), (5, None, "not_array"), (6, None, "empty")])
