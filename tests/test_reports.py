@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfeeds.plans import queries as q
-from adfeeds.plans import reports
 
 
 @pytest.fixture(scope="module")
