@@ -234,7 +234,7 @@ def union_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_feed_and_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Per SourceSystem label: the run stamp and the number of rows."""
-    return reports.tag_feed_and_stamp(feeds(spark, folder).accepted(files_policy()))
+    return reports.tag_feed_and_stamp(feeds(spark, folder).accepted(columns=("SourceSystem", "LastUpdatedTime")))
 
 
 def ingest_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,9 +346,10 @@ def inspect_pii_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _json_objects(f: Feeds, include_relay: bool) -> DataFrame:
+    # Deliveries of one message share its payload, so a buffer-free distinct keeps one per msg_id.
     msgs = bus.read_bus(f.spark, f.paths.bus).select(
         "msg_id", json_records.utf8_text(F.col("payload")).alias("_text")
-    ).dropDuplicates(["msg_id"])
+    ).distinct()
     out = reports.json_objects(msgs, FEED_MESSAGES, "_text", None)
     elems = rest.element_objects(f.api_table)
     parsed_elems = reports.json_objects(elems.filter(F.col("_t").isNull()), FEED_REST, None, "_p")
