@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from adfeeds.functions.json_records import NOT_OBJECT, SYNTAX, decode_objects
 from adfeeds.functions.stamps import clock
+from adfeeds.sources.spread import spread
 from adfeeds.schema import LABEL_REST, RAW_COLUMNS, RAW_SCHEMA
 
 API_SCHEMA = "page_id BIGINT, api_url STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
@@ -33,7 +34,7 @@ NOT_ARRAY = "not_array"
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read fetched REST responses with their declared schema."""
-    return spark.read.schema(API_SCHEMA).parquet(path)
+    return spread(spark.read.schema(API_SCHEMA).parquet(path))
 
 
 def check_bodies(pages: DataFrame) -> DataFrame:
