@@ -164,3 +164,28 @@ class StreamIngest:
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     """A sink's content, with the writing batch id from the folder layout."""
     return spark.read.parquet(path)
+
+
+def watch_landed(
+    spark: SparkSession,
+    glob: str,
+    policy: Policy,
+    paths: IngestPaths,
+    poll: str = "600 seconds",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Watch the landing folder on its own: each new path once, de-identified, into the raw table.
+
+    Polls every ``poll`` (600 seconds by default, so listing a large folder
+    stays cheap); seen paths are remembered in the checkpoint across
+    restarts. Rejected records go to the quarantine sink without cell text.
+    """
+    if not isinstance(policy, Policy):
+        raise ValueError("a de-identification policy (with batch size) is required")
+    stream = sources.stamp_batch(sources.conform_landed_stream(sources.landed_from_folder(spark, glob), policy))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, paths)
+
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", paths.checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": poll})).start()

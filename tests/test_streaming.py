@@ -114,3 +114,30 @@ def test_stateful_deltas_drop_rows_of_closed_windows(spark, replay, scratch):
     rows = spark.read.parquet(f"{scratch}/sd").collect()
     firings = sorted((r["bid"], int((r["window_start"] - T0).total_seconds()), r["TagCount"]) for r in rows)
     assert firings == [(0, 0, 2), (1, 0, 1), (1, 30, 2), (3, 30, 1), (4, 60, 1)]
+
+
+def test_landed_watch_reads_each_path_once(spark, scratch):
+    from adfeeds.functions.tokens import Policy
+    from adfeeds.streaming import ingest
+
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    # Made-up CSV rows with invented people data.
+    body = "h\nfiles,old,2024-01-01,site-1,Ana Ruiz,7,100,3,1.25,banner\nfiles,old,2024-01-01,site-1,Bo,8,x,0,0.10,video\n"
+    with open(f"{folder}/a.csv", "w", encoding="latin-1") as f:
+        f.write(body)
+    paths = ingest.IngestPaths.under(f"{scratch}/job")
+    ingest.create_sinks(paths)
+    key = b"made-up-test-key"
+    q = ingest.watch_landed(spark, f"{folder}/*.csv", Policy(key=key), paths, trigger={"availableNow": True})
+    q.awaitTermination()
+    with open(f"{folder}/a.csv", "a", encoding="latin-1") as f:
+        f.write("files,old,2024-01-01,site-9,Cy,9,1,1,1.00,video\n")
+    q = ingest.watch_landed(spark, f"{folder}/*.csv", Policy(key=key), paths, trigger={"availableNow": True})
+    q.awaitTermination()
+    raw = spark.read.parquet(paths.raw).collect()
+    assert [(r["SiteTag"], r["Salesperson"] != "Ana Ruiz") for r in raw] == [("site-1", True)]
+    bad = spark.read.parquet(paths.quarantine).collect()
+    assert [(r["reason"], r["record_no"]) for r in bad] == [("bad_integer", 2)]
+    counts = spark.read.parquet(paths.counts).collect()
+    assert [(r["SiteTag"], r["TagCount"]) for r in counts] == [("site-1", 1)]
