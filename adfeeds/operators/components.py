@@ -31,6 +31,7 @@ def connected_components(
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     current = labels.select("node", "label").checkpoint()
+    previous = None
     for i in range(max_rounds):
         sent = both.join(current.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("_in")
@@ -41,6 +42,9 @@ def connected_components(
         )
         nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
         changed = nxt.filter(F.col("_changed")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = nxt if nxt.is_cached else None
         current = nxt.select("node", "label")
         if changed == 0:
             break
