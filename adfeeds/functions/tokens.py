@@ -40,17 +40,26 @@ def token_column(col: str | Column, column_name: str, key: bytes) -> Column:
 
     @F.pandas_udf("string")
     def tokenize(values: pd.Series) -> pd.Series:
+        # People columns repeat heavily, so each distinct value of a batch is hashed once.
         base = hmac.new(secret, digestmod=hashlib.sha256)
 
         def one(text):
-            if text is None:
-                return None
             h = base.copy()
             h.update(prefix)
             h.update(text.encode("utf-8", "surrogatepass"))
             return h.hexdigest()
 
-        return values.map(one, na_action=None)
+        tokens: dict = {}
+        out = []
+        for v in values.tolist():
+            if v is None or v != v:
+                out.append(None)
+                continue
+            t = tokens.get(v)
+            if t is None:
+                t = tokens[v] = one(v)
+            out.append(t)
+        return pd.Series(out, dtype=object)
 
     return tokenize(col)
 
