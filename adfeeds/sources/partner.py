@@ -135,3 +135,10 @@ SELECT row_id, updated_at, SiteTag, Type, Products,
        Impressions, CAST(Revenue AS DECIMAL(38,9)) AS Revenue, Salesperson, SalespersonId, Clicks, Date
 FROM partner_db
 """
+
+# Reference SQL (DuckDB): the rows changed in the default pull interval (2024-03-04, 2024-03-11],
+# mapped like the snapshot.
+PARTNER_CHANGES_SQL = f"""
+SELECT * FROM ({PARTNER_ROWS_SQL}) s
+WHERE updated_at > TIMESTAMPTZ '2024-03-04 00:00:00+00' AND updated_at <= TIMESTAMPTZ '2024-03-11 00:00:00+00'
+"""
