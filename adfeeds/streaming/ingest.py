@@ -119,16 +119,19 @@ def write_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, window_size
 class StreamIngest:
     """The streaming ingest. Refuses to start without a de-identification policy."""
 
-    def __init__(self, spark: SparkSession, paths: IngestPaths, policy: Policy, window_size: str = WINDOW_SIZE):
+    def __init__(self, spark: SparkSession, paths: IngestPaths, policy: Policy, window_size: str = WINDOW_SIZE,
+                 dedupe_horizon: str | None = None):
         if not isinstance(policy, Policy):
             raise ValueError("a de-identification policy (with batch size) is required")
         self.spark = spark
         self.paths = paths
         self.policy = policy
         self.window_size = window_size
+        # None keeps every msg_id ever seen; a horizon such as "1 day" bounds the dedupe state.
+        self.dedupe_horizon = dedupe_horizon
 
     def union(self, bus_deliveries: DataFrame, landed_versions: DataFrame, snapshots_per_batch: int = 1) -> DataFrame:
-        msgs = sources.conform_bus_stream(bus_deliveries)
+        msgs = sources.conform_bus_stream(bus_deliveries, self.dedupe_horizon)
         files = sources.conform_landed_stream(landed_versions, self.policy)
         snaps = sources.replay_stream(
             self.spark, f"{self.paths.staging}/snapshots", _union_schema(self.spark), snapshots_per_batch

@@ -141,3 +141,26 @@ def test_landed_watch_reads_each_path_once(spark, scratch):
     assert [(r["reason"], r["record_no"]) for r in bad] == [("bad_integer", 2)]
     counts = spark.read.parquet(paths.counts).collect()
     assert [(r["SiteTag"], r["TagCount"]) for r in counts] == [("site-1", 1)]
+
+
+def test_bounded_dedupe_matches_exact_within_horizon(spark, scratch):
+    from adfeeds.streaming import sources
+
+    folder = f"{scratch}/deliveries"
+    os.makedirs(folder)
+    base = time.time() - 100
+    # Made-up deliveries: message 1 redelivered in a later micro-batch, message 2 twice in one.
+    batches = [[(1, 0), (2, 1), (2, 2)], [(3, 40), (1, 50)], [(4, 90)]]
+    for i, rows in enumerate(batches):
+        path = f"{scratch}/d{i}"
+        spark.createDataFrame(
+            [(m, T0, T0 + dt.timedelta(seconds=s), None, b"{}") for m, s in rows],
+            "msg_id BIGINT, publish_time TIMESTAMP, received_at TIMESTAMP, ordering_key STRING, payload BINARY",
+        ).coalesce(1).write.parquet(path)
+        src = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        os.rename(f"{path}/{src}", f"{folder}/part-{i:05d}.parquet")
+        os.utime(f"{folder}/part-{i:05d}.parquet", (base + i, base + i))
+    for horizon, name in ((None, "exact"), ("1 hour", "bounded")):
+        s = sources.first_deliveries(sources.bus_replay(spark, folder), horizon)
+        _run(s.writeStream.format("parquet").option("path", f"{scratch}/{name}"), f"{scratch}/ck-{name}")
+        assert sorted(r[0] for r in spark.read.parquet(f"{scratch}/{name}").select("msg_id").collect()) == [1, 2, 3, 4]
