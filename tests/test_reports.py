@@ -170,3 +170,55 @@ def test_misra_gries_with_few_counters(spark):
     for key, e in est.items():
         assert exact[key] - len(keys) / 21 <= e <= exact[key]
     assert est["hot"] >= 3000 - len(keys) / 21
+
+
+def test_file_audits_match_plain_python(spark, data_dir):
+    import gzip
+
+    import pyarrow.parquet as pq
+
+    from tests import brute
+
+    folder = f"{data_dir}/sf0.01"
+    landed = pq.read_table(f"{folder}/landed_files.parquet").to_pandas()
+    first = landed.sort_values("modified_at").drop_duplicates("file_path")
+    exp_lines = {}
+    for p, c in zip(first.file_path, first.content):
+        data = gzip.decompress(c) if p.endswith(".gz") else c
+        recs = brute.csv_records(c, p)
+        exp_lines[p] = ("csv", data.count(b"\n") + (1 if data and not data.endswith(b"\n") else 0), len(recs))
+    relay = pq.read_table(f"{folder}/relay_files.parquet").to_pandas()
+    for p, c in zip(relay.file_path, relay.content):
+        text = c.decode("latin-1")
+        lines = text.split("\n")[:-1] if text.endswith("\n") else ([] if text == "" else text.split("\n"))
+        stripped = [ln[:-1] if (i < len(lines) - 1 or text.endswith("\n")) and ln.endswith("\r") else ln
+                    for i, ln in enumerate(lines)]
+        exp_lines[p] = ("ndjson", c.count(b"\n") + (1 if c and not c.endswith(b"\n") else 0),
+                        sum(1 for ln in stripped if ln.strip(" \t")))
+    got = {r[0]: (r[1], r[2], r[3]) for r in q.count_lines_per_file(spark, folder).collect()}
+    assert got == exp_lines
+    audit = q.landed_file_audit(spark, folder).collect()
+    assert len(audit) == len(landed.drop_duplicates(["file_path", "modified_at"]))
+    for r in audit:
+        if r["ingested"]:
+            assert r["records"] == exp_lines[r["file_path"]][2] == r["accepted"] + r["rejected"]
+        else:
+            assert (r["records"], r["accepted"], r["rejected"]) == (0, 0, 0)
+
+
+def test_arrival_lag_ranks(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    folder = f"{data_dir}/sf0.01"
+    t = pq.read_table(f"{folder}/bus_messages.parquet").to_pandas()
+    g = t.groupby("msg_id").agg(pub=("publish_time", "min"), rec=("received_at", "min"))
+    g["lag"] = (g.rec - g.pub).dt.total_seconds()
+    g["hour"] = g.pub.dt.floor("h").dt.tz_localize(None)
+    for r in q.feed_arrival_lag(spark, folder).collect():
+        lags = sorted(g[g.hour == r["hour_start"]].lag)
+        assert r["messages"] == len(lags)
+        assert math.isclose(r["max_lag_s"], lags[-1], rel_tol=1e-9, abs_tol=1e-6)
+        for qq, v in ((0.5, r["p50_lag_s"]), (0.99, r["p99_lag_s"])):
+            ranks = [i + 1 for i, x in enumerate(lags) if math.isclose(x, v, rel_tol=1e-12, abs_tol=1e-9)]
+            target = math.ceil(qq * len(lags))
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(lags))
