@@ -77,39 +77,44 @@ class _FieldSql:
         bad = f"NOT ({self.missing} OR {self.is_text} OR {self.is_number})"
         return value, bad
 
-    def integer_value(self) -> tuple[str, str]:
+    def _checked(self, value: str, ref: str | None) -> tuple[str, str]:
+        """A present field is bad when its conformed value (``ref``, or ``value`` itself) is null."""
+        return value, f"(NOT {self.missing} AND {ref or '(' + value + ')'} IS NULL)"
+
+    def integer_value(self, ref: str | None = None) -> tuple[str, str]:
         value = (
             f"CASE WHEN {self.is_integer} THEN try_variant_get({self.x}, '$', 'bigint') "
             f"WHEN {self.is_text} AND {self.s} RLIKE r'{_INTEGER_TEXT}' THEN try_cast({self.s} AS BIGINT) END"
         )
-        return value, f"(NOT {self.missing} AND ({value}) IS NULL)"
+        return self._checked(value, ref)
 
-    def decimal_value(self) -> tuple[str, str]:
+    def decimal_value(self, ref: str | None = None) -> tuple[str, str]:
         value = (
             f"CASE WHEN ({self.is_number} OR {self.is_text}) AND {self.s} RLIKE r'{_DECIMAL_TEXT}' "
             f"THEN try_cast({self.s} AS DECIMAL(38,9)) END"
         )
-        return value, f"(NOT {self.missing} AND ({value}) IS NULL)"
+        return self._checked(value, ref)
 
-    def timestamp_value(self) -> tuple[str, str]:
+    def timestamp_value(self, ref: str | None = None) -> tuple[str, str]:
         value = (
             f"CASE WHEN {self.is_text} AND {self.s} RLIKE r'{_TIMESTAMP_TEXT}' "
             f"THEN try_to_timestamp(concat({self.s}, 'Z'), 'yyyy-MM-dd HH:mm:ssX') END"
         )
-        return value, f"(NOT {self.missing} AND ({value}) IS NULL)"
+        return self._checked(value, ref)
 
-    def conformed(self, name: str, keep_source_fields: bool) -> tuple[str, str]:
-        """(value, bad) SQL for the field under the record rules."""
+    def conformed(self, name: str, keep_source_fields: bool, ref: str | None = None) -> tuple[str, str]:
+        """(value, bad) SQL for the field under the record rules; ``ref`` names the computed value."""
         if name in INTEGER_FIELDS:
-            return self.integer_value()
+            return self.integer_value(ref)
         if name == "Revenue":
-            return self.decimal_value()
+            return self.decimal_value(ref)
         if name == "LastUpdatedTime":
-            return self.timestamp_value() if keep_source_fields else ("NULL", self.text_value()[1])
+            return self.timestamp_value(ref) if keep_source_fields else ("NULL", self.text_value()[1])
         if name == "SourceSystem" and not keep_source_fields:
             return "NULL", self.text_value()[1]
         return self.text_value()
 
+
 def _add_field_columns(df: DataFrame, parsed: str, names) -> DataFrame:
     """Add, per field, its variant value, its type name and its text form as columns."""
     df = df.selectExpr("*", *[f"variant_get({_q(parsed)}, '$.{n}', 'variant') AS {_q('_x_' + n)}" for n in names])
@@ -180,7 +185,7 @@ def decode_objects(
         df = df.selectExpr("*", f"try_parse_json({t}) AS _v")
         v = "_v"
         one_value = f"coalesce(json_array_length(concat('[', {t}, ']')) = 1, false)"
-        is_object = f"(regexp_extract({t}, r'(?s)^[ \t\r\n]*(.)', 1) = '{{')"
+        is_object = f"(regexp_extract({t}, r'(?s)^[ \\t\\r\\n]*(.)', 1) = '{{')"
         keys = (
             f"CASE WHEN {one_value} AND {is_object} THEN CASE WHEN _v IS NOT NULL "
             f"THEN map_keys(try_variant_get(_v, '$', 'map<string,variant>')) ELSE json_object_keys({t}) END END"
@@ -195,11 +200,10 @@ def decode_objects(
 
     values, bads = {}, []
     for name in RAW_COLUMNS:
-        f = _FieldSql(name)
-        value, bad = f.conformed(name, keep_source_fields)
+        # Checks refer to the computed value's column, so each value is computed once.
+        value, bad = _FieldSql(name).conformed(name, keep_source_fields, ref=_q("_val_" + name))
         values[name] = value
-        # Checks on a computed value refer to its column, so each value is computed once.
-        bads.append(f"coalesce({bad.replace('(' + value + ')', _q('_val_' + name))}, false)")
+        bads.append(f"coalesce({bad}, false)")
     df = df.selectExpr("*", *[f"{values[c]} AS {_q('_val_' + c)}" for c in RAW_COLUMNS])
     raw_list = ", ".join(f"'{c}'" for c in RAW_COLUMNS)
     reason = (
