@@ -49,9 +49,11 @@ _INTEGER_TEXT = r"^-?[0-9]+\z"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,9})?\z"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+
 def _q(name: str) -> str:
     return f"`{name}`"
 
+
 class _FieldSql:
     """SQL text for the kind tests and value of one top-level field.
 
@@ -124,9 +126,11 @@ def _add_field_columns(df: DataFrame, parsed: str, names) -> DataFrame:
         *[f"try_variant_get({_q('_x_' + n)}, '$', 'string') AS {_q('_s_' + n)}" for n in names],
     )
 
+
 def _field_column_names(names) -> list[str]:
     return [f"_{k}_{n}" for n in names for k in ("x", "y", "s")]
 
+
 def field_kinds(df: DataFrame, parsed: str, names) -> DataFrame:
     """Add ``_kind_<name>`` per field: absent, null, number, text or invalid.
 
@@ -146,6 +150,7 @@ def field_kinds(df: DataFrame, parsed: str, names) -> DataFrame:
     keep = [_q(c) for c in df.columns if c not in drop]
     return df.selectExpr(*keep, *kinds)
 
+
 def object_keys(parsed: Column, text: Column | None) -> Column:
     """Top-level keys of an object, duplicates included where the parser refused them."""
     from_variant = F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
@@ -153,6 +158,7 @@ def object_keys(parsed: Column, text: Column | None) -> Column:
         return from_variant
     return F.when(parsed.isNotNull(), from_variant).otherwise(F.json_object_keys(text))
 
+
 def decode_objects(
     df: DataFrame,
     text: str | None,
@@ -222,6 +228,7 @@ def decode_objects(
     ]
     return fence(df.selectExpr(*out_cols, *typed))
 
+
 def fence(df: DataFrame) -> DataFrame:
     """Stop later filters from being pushed into the decoding projections.
 
@@ -232,9 +239,11 @@ def fence(df: DataFrame) -> DataFrame:
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
+
 def _raw_type(name: str) -> str:
     return RAW_SCHEMA[name].dataType.simpleString()
 
+
 def utf8_text(payload: Column) -> Column:
     """The payload bytes as a string when they are valid UTF-8, else null."""
     as_string = payload.cast("string")

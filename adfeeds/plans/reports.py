@@ -15,6 +15,7 @@ from adfeeds.functions.json_records import field_kinds, object_keys
 from adfeeds.operators.windows import hour_of, window_counts
 from adfeeds.schema import DATA_COLUMNS, RAW_COLUMNS
 
+
 def _exact_revenue_sum(col: str = "Revenue") -> Column:
     return F.coalesce(F.sum(col), F.lit(0).cast("decimal(38,9)")).cast("decimal(38,9)")
 
