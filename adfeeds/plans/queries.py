@@ -543,3 +543,9 @@ def forecast_site_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     recount = count_site_windows(spark, folder)
     sink_totals = deltas.totals_from_sink(_sink(spark, folder))
     return reports.forecast_hours(recount, sink_totals)
+
+
+def quarantine_relay_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Relayed lines that cannot be decoded as bus messages: file_path, line_no and reason, no content."""
+    df = _relayed_decoded(spark, folder, keep_source_fields=False)
+    return df.filter(F.col("_error").isNotNull()).select("file_path", "line_no", F.col("_error").alias("reason"))

@@ -59,3 +59,12 @@ def test_conform_relay_records_match_rules(spark, folder):
     assert q.relay_and_decode_end_to_end(spark, folder).count() == sum(
         1 for t in msgs.values() if brute.decode_payload(t.encode("utf-8"))[0] is None
     )
+
+
+def test_relayed_messages_decoded_or_quarantined(spark, folder):
+    relayed = q.relay_ndjson_to_bus(spark, folder).count()
+    ok = q.relay_and_decode_end_to_end(spark, folder).select("file_path", "line_no")
+    bad = q.quarantine_relay_messages(spark, folder)
+    assert bad.columns == ["file_path", "line_no", "reason"]
+    assert ok.count() + bad.count() == relayed
+    assert ok.join(bad, ["file_path", "line_no"]).count() == 0
