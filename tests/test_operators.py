@@ -188,3 +188,20 @@ def test_leak_audit_finds_clear_text(spark):
     clear = spark.createDataFrame([("Ana Ruiz",), ("100787",), ("SP100",), ("Ana",)], "text STRING")
     got = {(r[0], r[1]): r[2] for r in clear_text_leaks({"t": table}, clear).collect()}
     assert got == {("t", "a"): 2, ("t", "b"): 1}
+
+
+def test_rewrite_count_table_in_place(spark, data_dir, scratch):
+    path = f"{data_dir}/odd/tag_counts.parquet"
+    spark.sql(
+        "CREATE TABLE sink_counts (SiteTag STRING, TagCount BIGINT, LastUpdatedTimestamp TIMESTAMP, "
+        f"window_start TIMESTAMP, window_end TIMESTAMP, batch_id BIGINT) USING parquet LOCATION '{scratch}/sink'"
+    )
+    try:
+        deltas.read_count_sink(spark, path).write.insertInto("sink_counts")
+        expected = sorted(map(tuple, deltas.genuine_deltas(deltas.read_count_sink(spark, path)).collect()), key=repr)
+        kept = deltas.rewrite_count_table(spark, "sink_counts", f"{scratch}/staged")
+        assert kept == len(expected)
+        assert sorted(map(tuple, spark.table("sink_counts").collect()), key=repr) == expected
+        assert deltas.rewrite_count_table(spark, "sink_counts", f"{scratch}/staged2") == len(expected)
+    finally:
+        spark.sql("DROP TABLE IF EXISTS sink_counts")
