@@ -238,3 +238,21 @@ def test_rest_body_level_syntax_and_element_duplicates(spark):
     assert ok == [(2, 1, "c")]
     assert bad == sorted([(1, None, "syntax"), (2, 0, "duplicate_key"), (2, 2, "not_object"),
                           (4, None, "http_status"), (5, None, "not_array"), (6, None, "empty")])
+
+
+def test_partner_pulls_resume_from_stored_position(spark, data_dir, scratch):
+    import datetime as dt
+
+    p = partner.read_partner(spark, f"{data_dir}/sf0.001/partner_db.parquet")
+    lo, hi = p.agg(F.min("updated_at"), F.max("updated_at")).first()
+    start = lo - dt.timedelta(seconds=1)
+    middle = lo + (hi - lo) / 2
+    pulled = []
+    position = partner.PullPosition(spark, f"{scratch}/position")
+    assert partner.pull_and_commit(p, position, start, middle, lambda df: pulled.extend(r[0] for r in df.select("row_id").collect()))
+    # A new position object stands for a restarted job: it resumes where the last pull ended.
+    resumed = partner.PullPosition(spark, f"{scratch}/position")
+    assert resumed.next_since(start) == partner.to_utc_datetime(middle, whole_seconds=False)
+    assert partner.pull_and_commit(p, resumed, start, hi, lambda df: pulled.extend(r[0] for r in df.select("row_id").collect()))
+    assert not partner.pull_and_commit(p, resumed, start, hi, lambda df: pulled.extend([-1]))
+    assert sorted(pulled) == sorted(r[0] for r in p.select("row_id").collect())
