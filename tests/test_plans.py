@@ -29,3 +29,12 @@ def test_pull_interval_reaches_the_scan(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters" in scan and "updated_at" in scan.split("PushedFilters")[1]
     assert "ReadSchema" in scan
+
+
+def test_window_counts_read_only_needed_partner_columns(spark, small):
+    plan = _plan(q.ingest_window_counts(spark, small))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "partner_db" in line]
+    assert scans
+    schema = scans[0].split("ReadSchema:")[1]
+    assert "SiteTag" in schema and "updated_at" in schema
+    assert "Salesperson" not in schema and "Products" not in schema
