@@ -339,7 +339,7 @@ def reject_reasons_by_feed(spark: SparkSession, folder: str) -> DataFrame:
 def inspect_pii_findings(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail, phone and IPv4 findings per feed and text column, counted without the values."""
     cols = [c for c in RAW_COLUMNS if c in ("SiteTag", "Type", "Products", "Salesperson", "SalespersonId", "Date")]
-    return reports.pii_findings(feeds(spark, folder).accepted(), cols)
+    return reports.pii_findings(feeds(spark, folder).accepted(columns=cols), cols)
 
 
 # --- JSON profiling ---------------------------------------------------------------------
