@@ -222,3 +222,24 @@ def test_arrival_lag_ranks(spark, data_dir):
             ranks = [i + 1 for i, x in enumerate(lags) if math.isclose(x, v, rel_tol=1e-12, abs_tol=1e-9)]
             target = math.ceil(qq * len(lags))
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(lags))
+
+
+def test_pii_findings_match_python_regex(spark, records):
+    from adfeeds.functions import pii
+
+    folder, _, rows = records
+    rx = re.compile(pii.COMBINED)
+    findings, cells = collections.Counter(), collections.Counter()
+    for r in rows:
+        for col in ("SiteTag", "Type", "Products", "Salesperson", "SalespersonId", "Date"):
+            text = r[col]
+            if text is None:
+                continue
+            kinds = collections.Counter(
+                "EMAIL" if m.group(1) else "PHONE" if m.group(2) else "IPV4" for m in rx.finditer(text)
+            )
+            for kind, n in kinds.items():
+                findings[(r["feed"], col, kind)] += n
+                cells[(r["feed"], col, kind)] += 1
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in q.inspect_pii_findings(spark, folder).collect()}
+    assert got == {k: (findings[k], cells[k]) for k in findings}
