@@ -243,3 +243,21 @@ def test_pii_findings_match_python_regex(spark, records):
                 cells[(r["feed"], col, kind)] += 1
     got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in q.inspect_pii_findings(spark, folder).collect()}
     assert got == {k: (findings[k], cells[k]) for k in findings}
+
+
+def test_redacted_cells_match_python_regex(spark, data_dir):
+    from adfeeds.functions import pii
+
+    folder = f"{data_dir}/sf0.001"
+    rx = re.compile(pii.COMBINED)
+
+    def redact(text):
+        return rx.sub(lambda m: "[EMAIL]" if m.group(1) else "[PHONE]" if m.group(2) else "[IPV4]", text)
+
+    expected = {}
+    for r in q.decode_bus_messages(spark, folder).collect():
+        for col in ("SiteTag", "Type", "Products", "SourceSystem", "Salesperson", "SalespersonId", "Date"):
+            if r[col] is not None and rx.search(r[col]):
+                expected[(r["msg_id"], col)] = redact(r[col])
+    got = {(r[0], r[1]): r[2] for r in q.redact_pii_in_text(spark, folder).collect()}
+    assert got == expected
