@@ -256,3 +256,29 @@ def test_partner_pulls_resume_from_stored_position(spark, data_dir, scratch):
     assert partner.pull_and_commit(p, resumed, start, hi, lambda df: pulled.extend(r[0] for r in df.select("row_id").collect()))
     assert not partner.pull_and_commit(p, resumed, start, hi, lambda df: pulled.extend([-1]))
     assert sorted(pulled) == sorted(r[0] for r in p.select("row_id").collect())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_rest_element_values_match_rules(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}/api_pages.parquet"
+    table = pq.read_table(path).to_pandas()
+    expected = {}
+    for pid, status, body in zip(table.page_id, table.http_status, table.body):
+        if status != 200 or body is None or not body.strip():
+            continue
+        if not body.lstrip(" \t\r\n").startswith("["):
+            continue
+        state, _ = brute.parse_strict(body)
+        if state == "syntax":
+            continue
+        for pos, text in enumerate(rest.split_json_array(body)):
+            reason, row = brute.decode_payload(text.encode("utf-8"))
+            if reason is None:
+                expected[(pid, pos)] = row
+    cols = ["SiteTag", "Type", "Products", "Impressions", "Revenue", "Salesperson", "SalespersonId", "Clicks", "Date"]
+    got = {(r["page_id"], r["pos"]): r for r in rest.explode_pages(rest.read_pages(spark, path)).collect()}
+    assert set(got) == set(expected)
+    for k, row in expected.items():
+        for c in cols:
+            assert got[k][c] == row[c], (k, c)
+        assert got[k]["SourceSystem"] == "CPAX_API"
