@@ -282,3 +282,56 @@ def test_rest_element_values_match_rules(spark, data_dir, folder):
         for c in cols:
             assert got[k][c] == row[c], (k, c)
         assert got[k]["SourceSystem"] == "CPAX_API"
+
+
+def test_csv_reasons_and_typed_values(spark, data_dir):
+    import decimal
+    import re
+
+    path = f"{data_dir}/sf0.01/landed_files.parquet"
+    table = pq.read_table(path).to_pandas().sort_values("modified_at").drop_duplicates("file_path")
+    names = ["SourceSystem", "LastUpdatedTime", "Date", "SiteTag", "Salesperson", "SalespersonId",
+             "Impressions", "Clicks", "Revenue", "Type"]
+
+    def integer(cell):
+        if cell == "":
+            return None
+        if not re.fullmatch(r"-?[0-9]+", cell) or not -(2**63) <= int(cell) < 2**63:
+            raise ValueError
+        return int(cell)
+
+    def dec(cell):
+        if cell == "":
+            return None
+        if not re.fullmatch(r"-?[0-9]+(\.[0-9]{1,9})?", cell) or abs(decimal.Decimal(cell)) >= 10**29:
+            raise ValueError
+        return decimal.Decimal(cell)
+
+    ok, bad = {}, {}
+    for p, content in zip(table.file_path, table.content):
+        for no, cells in enumerate(brute.csv_records(content, p), start=1):
+            if len(cells) != 10:
+                bad[(p, no)] = (len(cells), "width")
+                continue
+            c = dict(zip(names, cells))
+            try:
+                imp, clk = integer(c["Impressions"]), integer(c["Clicks"])
+            except ValueError:
+                bad[(p, no)] = (10, "bad_integer")
+                continue
+            try:
+                rev = dec(c["Revenue"])
+            except ValueError:
+                bad[(p, no)] = (10, "bad_decimal")
+                continue
+            ok[(p, no)] = (c["SourceSystem"], c["SiteTag"], c["Salesperson"], c["SalespersonId"], imp, clk, rev,
+                           c["Date"], c["Type"])
+    from adfeeds.plans import queries as q
+
+    folder = f"{data_dir}/sf0.01"
+    got_bad = {(r[0], r[1]): (r[2], r[3]) for r in q.quarantine_csv_records(spark, folder).collect()}
+    assert got_bad == bad
+    got_ok = {(r["file_path"], r["record_no"]): (r["SourceSystem"], r["SiteTag"], r["Salesperson"], r["SalespersonId"],
+                                                 r["Impressions"], r["Clicks"], r["Revenue"], r["Date"], r["Type"])
+              for r in q.csv_cells_to_raw_rows(spark, folder).collect()}
+    assert got_ok == ok
