@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfeeds.llm import best_fit, concat_packing, language, simhash
+from adfeeds.llm import best_fit, concat_packing, decontamination, language, line_quality, quality_rules, simhash
 from adfeeds.session import checkpoint_root
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +60,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base rules and the combined verdict of the quality rules for every document."""
+    voted = quality_rules.with_votes(table(spark, folder, "documents")).select("doc_id", "traits", "votes")
+    return quality_rules.judge_quality(voted.checkpoint()).select(
+        "doc_id", "traits.n_words", "traits.word_chars", "traits.n_symbols", "traits.n_dup_lines",
+        "traits.n_repeat_words", "base_failed", "kept", "quality", "votes",
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark text, once per benchmark text."""
+    marked = decontamination.mark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return marked.select("doc_id", F.inline("overlaps"))
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its lines. The fold ``held_out`` teaches nothing."""
+    docs = table(spark, folder, "documents").withColumn("held_out", hash_remainder(3) == 1)
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    field = line_quality.learn_line_quality(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", line_quality.line_quality(F.col("text"), field).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
