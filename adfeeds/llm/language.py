@@ -15,10 +15,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_DOCS = 400  # documents at most that a language's dictionary is cut from
-SAMPLE_CHARS = 400  # characters of each of them
+SAMPLE_DOCS = 1000  # documents at most that a language's dictionary is cut from
+SAMPLE_CHARS = 300  # characters of each of them
 BLOCK = 1 << 14  # characters compressed at once, so that long texts keep to the dictionary
-LEVEL = 3
+LEVEL = 6
 MARGIN = 0.02  # least share by which the second-best size must exceed the best
 UNKNOWN = "und"
 LETTER = r"\p{L}"
@@ -38,14 +38,15 @@ def learn_dictionaries(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int
     found: dict[str, list[str]] = {}
     for row in sorted(parts.collect()):
         found.setdefault(row["lang"], []).append(row["part"])
-    return {lang: "\n".join(parts).encode() for lang, parts in found.items()}
+    return {lang: "\n".join(parts).lower().encode() for lang, parts in found.items()}
 
 
 def identify_language(text: Column, dictionaries: dict[str, bytes], margin: float = MARGIN) -> Column:
     """Struct of ``lang``, ``score`` (0 to 1) and ``rejected`` for a text column.
 
     Null texts and texts without a letter are ``und`` with score 0, and rejected. Ties go to
-    the first language in alphabetical order, and are rejected. Whole texts are compressed.
+    the first language in alphabetical order, and are rejected. Whole texts are compressed,
+    in lower case.
     """
     languages = sorted(dictionaries)
 
@@ -55,11 +56,12 @@ def identify_language(text: Column, dictionaries: dict[str, bytes], margin: floa
         for lang in languages:
             words = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             words.precompute_compress(level=LEVEL)
-            packers.append(zstandard.ZstdCompressor(dict_data=words, write_content_size=False, write_dict_id=False))
+            packers.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False))
 
         def judge(value: str | None) -> tuple[str, float, bool]:
             if value is None or not packers:
                 return UNKNOWN, 0.0, True
+            value = value.lower()
             blocks = [value[i : i + BLOCK].encode() for i in range(0, len(value), BLOCK)]
             sizes = [sum(len(p.compress(b)) for b in blocks) for p in packers]
             best = min(sizes)

@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_DOCS = 4000  # labelled documents that the field is fitted on, at most
-SAMPLE_LINES = 200  # lines of each that the fit uses; scoring reads them all
-STEPS, RATE, DECAY = 300, 0.05, 1e-3
+SAMPLE_DOCS = 2000  # labelled documents that the field is fitted on, at most
+SAMPLE_LINES = 64  # lines of each that the fit uses; scoring reads them all
+STEPS, RATE, DECAY = 150, 0.1, 1e-3
 
 # Classes of bytes whose shares describe a line; bytes of non-ASCII letters count as small.
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:", "!?", " \t\r\x0b\f")

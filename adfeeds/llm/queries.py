@@ -7,12 +7,23 @@ evaluation texts and ``conversations`` chat turns.
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfeeds.llm import best_fit, concat_packing, decontamination, language, line_quality, quality_rules, simhash
+from adfeeds.llm import (
+    best_fit,
+    concat_packing,
+    decontamination,
+    language,
+    line_quality,
+    quality_rules,
+    repeated_passages,
+    simhash,
+    surrogates,
+)
 from adfeeds.session import checkpoint_root
 
 TOKENIZER = "word_bpe_49k.json"
@@ -84,3 +95,19 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     field = line_quality.learn_line_quality(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
     scored = docs.select("doc_id", "held_out", line_quality.line_quality(F.col("text"), field).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that are left without the passages that occur elsewhere too."""
+    left = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), new_folder(spark))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def surrogate_key() -> str:
+    """The secret in ADFEEDS_TOKEN_KEY, or a new random one: surrogates then agree within one run only."""
+    return os.environ.get("ADFEEDS_TOKEN_KEY") or secrets.token_hex(32)
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(table(spark, folder, "documents"), surrogate_key())
