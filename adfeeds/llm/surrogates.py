@@ -2,8 +2,8 @@
 
 Every distinct value that a detector finds gets one surrogate, derived from a secret key, so
 mentions of the same person or address stay connected while the original is gone. Digits
-become digits and letters letters of the same case, IP addresses stay valid, and names keep
-their title's gender and their script. Surrogates are checked against each other and
+become digits and letters letters of the same case, phone numbers keep their country, IP
+addresses stay valid, and names keep their title's gender and their script. Surrogates are checked against each other and
 against all values found: one that is taken is drawn again. Only documents with a finding
 are shuffled; all of it runs as DataFrame expressions.
 """
@@ -85,9 +85,15 @@ def _canonical(kind: Column, value: Column) -> Column:
 
 def _drawn(key: str, kind: Column, value: Column, draw: Column) -> Column:
     digest = _digest(key, kind, _canonical(kind, value), draw)
+    same_length = F.substr(digest, F.lit(1), F.length(value))
+    country = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-]?)?", 0)
     octets = [F.when(F.lit(i == 0), _byte(digest, i) % 223 + 1).otherwise(_byte(digest, i)).cast("string") for i in range(4)]
     return (
         F.when(kind == "ip", F.concat_ws(".", *octets))
+        .when(kind == "phone", F.concat(country, _same_format(F.substr(value, F.length(country) + 1), digest)))
+        # A top-level domain that is reserved, so that no address belongs to anybody.
+        .when(kind == "email", F.regexp_replace(_same_format(value, digest), r"\.[^.]+$", ".example"))
+        .when(kind == "key", F.when(value.rlike("[A-F]"), F.upper(same_length)).otherwise(same_length))
         .when(kind == "man", _name(value, key, draw, 0)).when(kind == "woman", _name(value, key, draw, 1))
         .otherwise(_same_format(value, digest))
     )
