@@ -30,6 +30,7 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    checkpoint_root(spark)  # where the operators keep what they would otherwise compute again
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
