@@ -20,9 +20,8 @@ The first failing rule names the reject reason: ``syntax``, ``not_object``,
 ``duplicate_key``, ``unknown_field`` or ``bad_value``.
 
 Spark's variant parser refuses duplicate keys and raw control characters,
-but tolerates trailing text after the first value. The
-``json_array_length('[' || text || ']') = 1`` test closes that gap: it holds
-exactly when the text is one JSON value.
+but tolerates trailing text after the first value. :func:`one_value` closes
+that gap.
 """
 
 from __future__ import annotations
@@ -47,9 +46,23 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,9})?\z"
+_WRITTEN_REVENUE = r'"Revenue"[ \t\r\n]*:[ \t\r\n]*(-?[0-9.]+([eE][-+]?[0-9]+)?)'
+# Numbers that a variant keeps as a double: with an exponent, or with very many digits.
+INEXACT_NUMBER = r"[0-9][eE][-+]?[0-9]|[0-9.]{38}"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def one_value(text: str) -> str:
+    """SQL test that the string ``text`` (a SQL expression) holds exactly one JSON value.
+
+    The text becomes the first element of an array whose second is the text's own hash. If
+    a bracket in the text closes that array early, or a comma adds to it, the hash is no
+    longer the second element.
+    """
+    hashed = f"string(xxhash64({text}))"
+    return f"coalesce(get_json_object(concat('[', {text}, ',', {hashed}, ']'), '$[1]') = {hashed}, false)"
+
+
 def _q(name: str) -> str:
     return f"`{name}`"
 
@@ -71,6 +84,7 @@ class _FieldSql:
         ints = ", ".join(f"'{t}'" for t in _INTEGER_TYPES)
         floats = ", ".join(f"'{t}'" for t in _FLOAT_TYPES)
         self.is_integer = f"({y} IN ({ints}))"
+        self.is_float = f"coalesce({y} IN ({', '.join(repr(t) for t in _FLOAT_TYPES)}), false)"
         self.is_number = f"({self.is_integer} OR startswith({y}, 'DECIMAL') OR {y} IN ({floats}))"
         self.missing = f"({self.absent} OR {self.is_null})"
 
@@ -90,11 +104,18 @@ class _FieldSql:
         )
         return self._checked(value, ref)
 
-    def decimal_value(self, ref: str | None = None) -> tuple[str, str]:
+    def decimal_value(self, ref: str | None = None, text: str | None = None) -> tuple[str, str]:
+        """Doubles are read from ``text``, the record as written; without it they are bad values."""
         value = (
-            f"CASE WHEN ({self.is_number} OR {self.is_text}) AND {self.s} RLIKE r'{_DECIMAL_TEXT}' "
-            f"THEN try_cast({self.s} AS DECIMAL(38,9)) END"
+            f"CASE WHEN NOT {self.is_float} AND ({self.is_number} OR {self.is_text}) AND {self.s} RLIKE r'{_DECIMAL_TEXT}' "
+            f"THEN try_cast({self.s} AS DECIMAL(38,9)) "
         )
+        if text:
+            written = f"regexp_extract({text}, r'{_WRITTEN_REVENUE}', 1)"
+            exponent = f"coalesce(try_cast(regexp_extract({written}, '[eE](.+)', 1) AS INT), 0)"
+            places = f"length(regexp_extract({written}, '[.]([0-9]+)', 1)) - {exponent}"
+            value += f"WHEN {self.is_float} AND {places} <= 9 THEN try_cast({written} AS DECIMAL(38,9)) "
+        value += "END"
         return self._checked(value, ref)
 
     def timestamp_value(self, ref: str | None = None) -> tuple[str, str]:
@@ -104,12 +125,17 @@ class _FieldSql:
         )
         return self._checked(value, ref)
 
-    def conformed(self, name: str, keep_source_fields: bool, ref: str | None = None) -> tuple[str, str]:
-        """(value, bad) SQL for the field under the record rules; ``ref`` names the computed value."""
+    def conformed(
+        self, name: str, keep_source_fields: bool, ref: str | None = None, text: str | None = None
+    ) -> tuple[str, str]:
+        """(value, bad) SQL for the field under the record rules.
+
+        ``ref`` names the computed value, ``text`` the record as written.
+        """
         if name in INTEGER_FIELDS:
             return self.integer_value(ref)
         if name == "Revenue":
-            return self.decimal_value(ref)
+            return self.decimal_value(ref, text)
         if name == "LastUpdatedTime":
             return self.timestamp_value(ref) if keep_source_fields else ("NULL", self.text_value()[1])
         if name == "SourceSystem" and not keep_source_fields:
@@ -190,15 +216,15 @@ def decode_objects(
         t = _q(text)
         df = df.selectExpr("*", f"try_parse_json({t}) AS _v")
         v = "_v"
-        one_value = f"coalesce(json_array_length(concat('[', {t}, ']')) = 1, false)"
+        single = one_value(t)
         is_object = f"(regexp_extract({t}, r'(?s)^[ \\t\\r\\n]*(.)', 1) = '{{')"
         keys = (
-            f"CASE WHEN {one_value} AND {is_object} THEN CASE WHEN _v IS NOT NULL "
+            f"CASE WHEN {single} AND {is_object} THEN CASE WHEN _v IS NOT NULL "
             f"THEN map_keys(try_variant_get(_v, '$', 'map<string,variant>')) ELSE json_object_keys({t}) END END"
         )
     else:
         v = parsed
-        one_value = "true"
+        single = "true"
         keys = f"map_keys(try_variant_get({_q(parsed)}, '$', 'map<string,variant>'))"
         is_object = "(_keys IS NOT NULL)"
     df = df.selectExpr("*", f"{keys} AS _keys")
@@ -207,17 +233,20 @@ def decode_objects(
     values, bads = {}, []
     for name in RAW_COLUMNS:
         # Checks refer to the computed value's column, so each value is computed once.
-        value, bad = _FieldSql(name).conformed(name, keep_source_fields, ref=_q("_val_" + name))
+        value, bad = _FieldSql(name).conformed(name, keep_source_fields, _q("_val_" + name), _q(text) if text else None)
         values[name] = value
         bads.append(f"coalesce({bad}, false)")
     df = df.selectExpr("*", *[f"{values[c]} AS {_q('_val_' + c)}" for c in RAW_COLUMNS])
     raw_list = ", ".join(f"'{c}'" for c in RAW_COLUMNS)
+    # A key repeated inside a value makes the parser refuse the record, but only the value is bad.
+    nested = f"exists(_keys, k -> get_json_object({_q(text)}, concat('$[\\'', k, '\\']')) RLIKE '^[{{\\\\[]')" if text else "false"
     reason = (
-        f"CASE WHEN NOT {one_value} THEN '{SYNTAX}' "
+        f"CASE WHEN NOT {single} THEN '{SYNTAX}' "
         f"WHEN NOT {is_object} THEN '{NOT_OBJECT}' "
         f"WHEN {_q(v)} IS NULL AND size(_keys) != size(array_distinct(_keys)) THEN '{DUPLICATE_KEY}' "
-        f"WHEN {_q(v)} IS NULL THEN '{SYNTAX}' "
+        f"WHEN {_q(v)} IS NULL AND NOT ({nested}) THEN '{SYNTAX}' "
         f"WHEN size(array_except(_keys, array({raw_list}))) > 0 THEN '{UNKNOWN_FIELD}' "
+        f"WHEN {_q(v)} IS NULL THEN '{BAD_VALUE}' "
         f"WHEN {' OR '.join(bads)} THEN '{BAD_VALUE}' END"
     )
     df = df.selectExpr("*", f"{reason} AS {_q(error_col)}")

@@ -19,6 +19,7 @@ from adfeeds.functions.tokens import Policy
 from adfeeds.operators.windows import format_counts, window_counts
 from adfeeds.plans.feeds import FeedPaths, Feeds
 from adfeeds.schema import RAW_COLUMNS, WINDOW_SIZE
+from adfeeds.session import make_folder, path_exists
 
 
 @dataclass(frozen=True)
@@ -42,19 +43,10 @@ class BatchSinks:
                 "quarantine_pages": self.quarantine_pages, "quarantine_csv": self.quarantine_csv}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def create_sinks(spark: SparkSession, sinks: BatchSinks) -> None:
     """Create the sink folders (a deployment step; the job itself never creates them)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for p in sinks.all().values():
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        hpath.getFileSystem(conf).mkdirs(hpath)
+        make_folder(spark, p)
 
 
 def run_batch_ingest(
@@ -74,7 +66,7 @@ def run_batch_ingest(
     if not isinstance(policy, Policy):
         raise ValueError("a de-identification policy (with batch size) is required")
     for name, p in sinks.all().items():
-        if not _exists(spark, p):
+        if not path_exists(spark, p):
             raise RuntimeError(f"sink {name} at {p} does not exist")
     feeds = Feeds(spark, tables, now)
     feeds.accepted(policy).write.mode("overwrite").parquet(f"{staging}/accepted")

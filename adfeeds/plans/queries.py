@@ -495,23 +495,19 @@ def token_of(column: str):
 
 def link_salesperson_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudonymous salesperson ids linked through shared name tokens, grouped into identities."""
-    import tempfile
-
     from adfeeds.operators.components import link_identities
-    from adfeeds.session import ensure_checkpoint_dir
+    from adfeeds.session import checkpoint_root
 
-    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="adfeeds-checkpoint-"))
+    checkpoint_root(spark)
     return link_identities(feeds(spark, folder).accepted(every_feed_policy()))
 
 
 def audit_clear_pii_in_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Run the batch ingest with every feed de-identified, then search its stored tables for clear people text."""
-    import tempfile
-
     from adfeeds.plans.ingest import BatchSinks, create_sinks, read_sinks, run_batch_ingest
-    from adfeeds.session import ensure_checkpoint_dir
+    from adfeeds.session import checkpoint_root
 
-    root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="adfeeds-checkpoint-"))
+    root = checkpoint_root(spark)
     run = f"{root}/audit-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
     sinks = BatchSinks.under(f"{run}/tables")
     create_sinks(spark, sinks)

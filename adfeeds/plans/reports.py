@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfeeds.functions import pii
-from adfeeds.functions.json_records import field_kinds, object_keys
+from adfeeds.functions.json_records import field_kinds, object_keys, one_value
 from adfeeds.operators.windows import hour_of, window_counts
 from adfeeds.schema import DATA_COLUMNS, RAW_COLUMNS
 
@@ -218,19 +218,15 @@ def approx_revenue_quantiles(accepted: DataFrame, accuracy: int = 10_000) -> Dat
 def heavy_hitters(records: DataFrame, support: float = 0.01, k: int = 2000) -> DataFrame:
     """Sites with at least ``support`` of all keyed records, from one bounded-memory pass.
 
-    A Misra-Gries summary of ``k`` counters per task undercounts each site by
-    at most N / (k + 1) (0.05% of N for k = 2000). Reporting estimates at or
-    above ``support - 1 / (2 (k + 1))`` of N keeps every site at ``support``
-    and no site below ``support - 1 / (k + 1)``; N itself is an exact count.
+    A Misra-Gries summary of ``k`` counters per task undercounts each site by at most
+    N / (k + 1), 0.05 % of N for k = 2000. Estimates from ``support - 1 / (k + 1)`` of N on
+    are reported, so no site at ``support`` is missed, and each has at least that share.
     """
     from adfeeds.operators.sketches import misra_gries
 
-    keyed = records.filter(F.col("SiteTag").isNotNull())
-    est = misra_gries(keyed, "SiteTag", k)
-    n = keyed.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    est = est.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
-    bar = support - 1.0 / (2 * (k + 1))
-    return est.filter(F.col("est") >= F.lit(bar) * F.col("_n")).select("SiteTag", F.col("est").alias("est_records"))
+    least = support - 1.0 / (k + 1)
+    found = misra_gries(records, "SiteTag", k).filter(F.col("est") >= F.lit(least) * F.col("total"))
+    return found.select("SiteTag", F.col("est").alias("est_records"))
 
 
 # --- anomalies -------------------------------------------------------------------
@@ -303,7 +299,7 @@ def json_objects(df: DataFrame, feed: str, text: str | None, parsed: str | None)
         df = df.withColumnRenamed(parsed, "_p")
     t = F.col(text) if text is not None else None
     if text is not None:
-        one = F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+        one = F.expr(one_value(f"`{text}`"))
         is_obj = one & (F.regexp_extract(t, r"(?s)^[ \t\r\n]*(.)", 1) == "{")
     else:
         is_obj = F.try_variant_get(F.col("_p"), "$", "map<string,variant>").isNotNull()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -32,22 +33,28 @@ def build_session(master: str | None = None, app_name: str = "adfeeds", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir``, which a cluster sets to shared
-    storage. Jobs never fall back to a machine-local folder; callers that run
-    without a cluster (tests, local runs) set the option themselves.
+    Read from ``spark.checkpoint.dir``, which a cluster sets to shared storage. Only a
+    session whose executors run in this process may do without: it gets a new folder of its
+    own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+        root = tempfile.mkdtemp(prefix="adfeeds-checkpoints-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` where none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    return root.rstrip("/")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system. Storage errors are raised, not taken for absence."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` on its own file system, local or not; an existing folder stays."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(found)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adfeeds.functions.stamps import clock, to_utc_datetime
 from adfeeds.schema import LABEL_DATABASE, RAW_COLUMNS
+from adfeeds.session import path_exists
 
 PARTNER_SCHEMA = (
     "row_id BIGINT, SiteTag STRING, Type STRING, Products STRING, Impressions BIGINT, "
@@ -91,10 +92,9 @@ class PullPosition:
         self.path = path.rstrip("/")
 
     def next_since(self, start: dt.datetime | str) -> dt.datetime:
-        try:
-            row = self.spark.read.parquet(self.path).agg(F.max("until").alias("until")).first()
-        except Exception:  # no position stored yet
-            row = None
+        row = None
+        if path_exists(self.spark, self.path):
+            row = self.spark.read.schema("until TIMESTAMP").parquet(self.path).agg(F.max("until").alias("until")).first()
         if row is None or row["until"] is None:
             return to_utc_datetime(start, whole_seconds=False)
         return to_utc_datetime(row["until"], whole_seconds=False)

@@ -5,7 +5,7 @@ exploded into one row per element, and each element goes through the same
 record rules as a bus message. Bodies that Spark's variant parser accepts are
 exploded entirely in the JVM. A body it refuses although it is one valid JSON
 array (an element repeats a key, which the variant parser rejects for the
-whole document) is split into element texts by a small Arrow-batched helper,
+whole document), or whose numbers it would round, is split into element texts by a small Arrow-batched helper,
 so one bad element never hides its neighbours.
 """
 
@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adfeeds.functions.json_records import NOT_OBJECT, SYNTAX, decode_objects
+from adfeeds.functions.json_records import INEXACT_NUMBER, NOT_OBJECT, SYNTAX, decode_objects, one_value
 from adfeeds.functions.stamps import clock
-from adfeeds.sources.spread import spread
 from adfeeds.schema import LABEL_REST, RAW_COLUMNS, RAW_SCHEMA
 
 API_SCHEMA = "page_id BIGINT, api_url STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
@@ -34,22 +33,21 @@ NOT_ARRAY = "not_array"
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read fetched REST responses with their declared schema."""
-    return spread(spark.read.schema(API_SCHEMA).parquet(path))
+    return spark.read.schema(API_SCHEMA).parquet(path)
 
 
 def check_bodies(pages: DataFrame) -> DataFrame:
     """Add ``_body_error`` (first failing body rule, or null) and ``_v`` (the parsed body)."""
     body = F.col("body")
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
     first = F.regexp_extract(body, r"(?s)^[ \t\r\n]*(.)", 1)
     reason = (
         F.when(F.col("http_status") != 200, F.lit(HTTP_STATUS))
         .when(body.isNull() | body.rlike(r"^\s*\z"), F.lit(EMPTY))
-        .when(~one_value, F.lit(SYNTAX))
+        .when(~F.expr(one_value("body")), F.lit(SYNTAX))
         .when(first != F.lit("["), F.lit(NOT_ARRAY))
     )
     return pages.withColumn("_body_error", reason).withColumn(
-        "_v", F.when(F.col("_body_error").isNull(), F.try_parse_json(body))
+        "_v", F.when(F.col("_body_error").isNull() & ~body.rlike(INEXACT_NUMBER), F.try_parse_json(body))
     )
 
 

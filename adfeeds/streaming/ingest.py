@@ -19,7 +19,6 @@ replay stamps the same value.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adfeeds.functions.tokens import Policy
 from adfeeds.operators.windows import format_counts, window_counts
 from adfeeds.schema import FEED_DATABASE, FEED_REST, RAW_COLUMNS, WINDOW_SIZE
+from adfeeds.session import make_folder, path_exists
 from adfeeds.sources import partner, rest
 from adfeeds.streaming import sources
 from adfeeds.streaming.sources import LOCATION_COLUMNS
@@ -52,17 +52,10 @@ class IngestPaths:
         return cls(f"{r}/raw", f"{r}/counts", f"{r}/quarantine", f"{r}/staging", f"{r}/checkpoint")
 
 
-def create_sinks(paths: IngestPaths) -> None:
+def create_sinks(spark: SparkSession, paths: IngestPaths) -> None:
     """Create the sink folders (a deployment step; the job itself never creates them)."""
     for p in (paths.raw, paths.counts, paths.quarantine):
-        os.makedirs(p, exist_ok=True)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+        make_folder(spark, p)
 
 
 def stage_snapshots(spark: SparkSession, pages: DataFrame, partner_table: DataFrame, staging: str) -> bool:
@@ -71,7 +64,7 @@ def stage_snapshots(spark: SparkSession, pages: DataFrame, partner_table: DataFr
     Returns True if this call staged them.
     """
     marker = f"{staging}/{STAGED_MARKER}"
-    if _exists(spark, marker):
+    if path_exists(spark, marker):
         return False
     checked = rest.check_bodies(pages)
     elements = rest._elements(checked)
@@ -151,7 +144,7 @@ class StreamIngest:
         trigger: dict | None = None,
     ) -> StreamingQuery:
         for p in (self.paths.raw, self.paths.counts, self.paths.quarantine):
-            if not _exists(self.spark, p):
+            if not path_exists(self.spark, p):
                 raise RuntimeError(f"sink {p} does not exist; create it before starting the ingest")
         stage_snapshots(self.spark, pages, partner_table, self.paths.staging)
         union = self.union(bus_deliveries, landed_versions)

@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from adfeeds.session import build_session, ensure_checkpoint_dir
+from adfeeds.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="adfeeds-tests-"))
+    checkpoint_root(session)
     yield session
     session.stop()
 

@@ -127,7 +127,7 @@ def test_landed_watch_reads_each_path_once(spark, scratch):
     with open(f"{folder}/a.csv", "w", encoding="latin-1") as f:
         f.write(body)
     paths = ingest.IngestPaths.under(f"{scratch}/job")
-    ingest.create_sinks(paths)
+    ingest.create_sinks(spark, paths)
     key = b"made-up-test-key"
     q = ingest.watch_landed(spark, f"{folder}/*.csv", Policy(key=key), paths, trigger={"availableNow": True})
     q.awaitTermination()
