@@ -15,11 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adfeeds.functions.json_records import fence
+
 WORD = r"[^\x20\x09-\x0D]"
 BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 GOOD, ABSTAIN, BAD = "good", "abstain", "bad"
-ROUNDS = 15
+ROUNDS, SETTLED = 30, 1e-3  # estimation ends when no accuracy changes by more
 ACCURACY = 0.85  # what a rule is taken to get right before any vote is seen,
 STRENGTH = 10.0  # as if it had cast so many votes
 
@@ -132,11 +134,13 @@ def fit_votes(voted: DataFrame, rounds: int = ROUNDS) -> VoteModel:
         vote = lambda rule: F.col("votes")[rule]
         right = lambda rule: F.when(vote(rule) == GOOD, F.col("good")).when(vote(rule) == BAD, 1 - F.col("good")) * F.col("count")
         sums = weighed.agg(*(F.sum(right(r)) for r in rules), *(F.sum(F.when(vote(r) != ABSTAIN, F.col("count"))) for r in rules)).first()
-        sums = [x or 0.0 for x in sums]
+        sums, before = [x or 0.0 for x in sums], model
         model = VoteModel({
             r: (hits + STRENGTH * ACCURACY) / (cast + STRENGTH)
             for r, hits, cast in zip(rules, sums, sums[len(rules) :], strict=False)
         })
+        if all(abs(model.accuracy[r] - before.accuracy[r]) < SETTLED for r in rules):
+            break
     return model
 
 
@@ -155,7 +159,7 @@ def judge_quality(voted: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     model, n = fit_votes(voted), F.col("traits.n_words")
     return (
-        voted.withColumn("quality", model.posterior(F.col("votes")))
+        fence(voted).withColumn("quality", model.posterior(F.col("votes")))
         .withColumn("base_failed", (n < 50) | (100 * F.col("traits.n_repeat_words") > 50 * n))
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
     )
