@@ -5,8 +5,8 @@ feed tables as Parquet (``bus_messages.parquet``, ``api_pages.parquet``,
 ``landed_files.parquet``, ``partner_db.parquet``, ``relay_files.parquet``,
 ``tag_counts.parquet``), and returns a DataFrame without running it.
 
-Runs are reproducible: the run clock defaults to :data:`DEFAULT_NOW` and the
-token key to :data:`DEMO_KEY` unless ``ADFEEDS_TOKEN_KEY`` is set. Production
+Runs are reproducible: the run clock defaults to :data:`DEFAULT_NOW`, and the
+token key is the secret in ``ADFEEDS_TOKEN_KEY``, which must be set. Production
 jobs pass their own clock and secret (see :mod:`adfeeds.plans.ingest`).
 """
 
@@ -37,8 +37,6 @@ from adfeeds.sources import bus, landed, relay, rest
 
 # Run clock used when a job is not given one: a fixed instant, so reruns agree.
 DEFAULT_NOW = dt.datetime(2024, 2, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
-# Example token key for demonstration runs only; real runs set ADFEEDS_TOKEN_KEY.
-DEMO_KEY = b"adfeeds-example-key"
 # Default incremental-pull interval and totals cut: the week the feeds cover.
 DEFAULT_SINCE = dt.datetime(2024, 3, 4, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_UNTIL = dt.datetime(2024, 3, 11, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -47,8 +45,11 @@ DEFAULT_BATCH_SIZE = 100
 
 
 def token_key() -> bytes:
-    env = os.environ.get("ADFEEDS_TOKEN_KEY")
-    return env.encode("utf-8") if env else DEMO_KEY
+    """The secret that people tokens depend on; whoever knows it can test guesses of names."""
+    key = os.environ.get("ADFEEDS_TOKEN_KEY")
+    if not key:
+        raise RuntimeError("ADFEEDS_TOKEN_KEY is not set; tokens need a secret key")
+    return key.encode("utf-8")
 
 
 def utc(spark: SparkSession) -> SparkSession:

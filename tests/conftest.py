@@ -6,6 +6,9 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+# Made-up key: the tests hold no real people.
+os.environ.setdefault("ADFEEDS_TOKEN_KEY", "adfeeds-example-key")
+
 from adfeeds.session import build_session, checkpoint_root
 
 
