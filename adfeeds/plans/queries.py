@@ -25,6 +25,7 @@ from adfeeds.operators.windows import format_counts, window_counts
 from adfeeds.plans import reports
 from adfeeds.plans.feeds import FeedPaths, Feeds
 from adfeeds.schema import (
+    FEED_DATABASE,
     FEED_FILES,
     FEED_MESSAGES,
     FEED_REST,
@@ -272,6 +273,12 @@ def revenue_by_salesperson_token(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def salesperson_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and exact revenue per salesperson id token and UTC day, every feed tokenized."""
+    accepted = feeds(spark, folder).accepted(every_feed_policy(), columns=("SalespersonId", "Revenue"))
+    return reports.daily_revenue(accepted, "SalespersonId")
+
+
 def revenue_by_ad_type(spark: SparkSession, folder: str) -> DataFrame:
     """Records, impressions and exact revenue per ad Type exactly as delivered (null is a group)."""
     return reports.revenue_by(
@@ -337,6 +344,31 @@ def reject_reasons_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reject_reasons(_rejected(feeds(spark, folder)))
 
 
+def quarantine_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine rows per feed, reason and age in days, with what remains if older ones are deleted."""
+    return reports.quarantine_ages(_rejected(feeds(spark, folder)))
+
+
+def feed_silence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of UTC hours in which a feed delivered neither accepted nor rejected records."""
+    return reports.silent_hours(feed_volume_by_hour(spark, folder), [FEED_MESSAGES, FEED_REST, FEED_FILES, FEED_DATABASE])
+
+
+def api_urls_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """REST URLs that never gave a usable response, with the last reason, so they can be fetched again."""
+    return reports.urls_without_success(rest.response_outcomes(feeds(spark, folder).api_table))
+
+
+def site_tag_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites whose records are split over several spellings of one SiteTag."""
+    return reports.tag_variants(count_by_site(spark, folder))
+
+
+def late_rows_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per publish hour: messages that counting without allowed lateness can lose, and how late they were."""
+    return reports.late_by_hour(bus.first_keyed_deliveries(feeds(spark, folder).bus_table))
+
+
 def inspect_pii_findings(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail, phone and IPv4 findings per feed and text column, counted without the values."""
     cols = [c for c in RAW_COLUMNS if c in ("SiteTag", "Type", "Products", "Salesperson", "SalespersonId", "Date")]

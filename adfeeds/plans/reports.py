@@ -84,6 +84,13 @@ def revenue_by(accepted: DataFrame, key: str, with_impressions: bool = False) ->
     return accepted.groupBy(key).agg(*aggs)
 
 
+def daily_revenue(accepted: DataFrame, key: str) -> DataFrame:
+    """Records and exact revenue per ``key`` and UTC day of the window time, null keys as a group."""
+    return accepted.groupBy(key, F.to_date("window_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), _exact_revenue_sum().alias("revenue")
+    )
+
+
 def product_mix_counts(accepted: DataFrame) -> DataFrame:
     """Per product code: records listing it and all its mentions.
 
@@ -177,6 +184,81 @@ def arrival_lag(deliveries: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def silent_hours(active: DataFrame, feeds: list[str]) -> DataFrame:
+    """Longest runs of hours in which a feed delivered nothing: feed, gap_start, gap_end, hours.
+
+    ``active`` has feed and hour_start of every hour with records. The period is that of all
+    feeds together; each feed gets a mark right before and right after it, so silence
+    at either end, or all through, is a gap like any other.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    period = active.agg(F.min("hour_start").alias("_first"), F.max("hour_start").alias("_last")).filter("_first IS NOT NULL")
+    ends = F.explode(F.array(F.col("_first") - hour, F.col("_last") + hour))
+    marks = period.select(F.explode(F.array(*map(F.lit, feeds))).alias("feed"), "_first", "_last").select("feed", ends.alias("hour_start"))
+    hours = active.select("feed", "hour_start").distinct().unionByName(marks)
+    gap_end = F.lead("hour_start").over(Window.partitionBy("feed").orderBy("hour_start"))
+    gaps = hours.select("feed", (F.col("hour_start") + hour).alias("gap_start"), gap_end.alias("gap_end"))
+    length = (F.unix_seconds("gap_end") - F.unix_seconds("gap_start")) / 3600
+    return gaps.filter(F.col("gap_end") > F.col("gap_start")).withColumn("hours", length.cast("bigint"))
+
+
+def quarantine_ages(rejected: DataFrame, now: Column | None = None) -> DataFrame:
+    """Quarantined rows per feed, reason and age in full days, and how many are that young or younger.
+
+    ``rejected`` has feed, reason and window_time. ``now`` defaults to the latest time in it.
+    """
+    timed = with_totals(rejected.select("feed", "reason", "window_time"), _latest=F.max("window_time"))
+    age = F.floor((F.unix_micros(F.col("_latest") if now is None else now) - F.unix_micros("window_time")) / 86_400_000_000)
+    per_age = timed.groupBy("feed", "reason", age.alias("age_days")).agg(F.count(F.lit(1)).alias("quarantined"))
+    return per_age.withColumn("kept", F.sum("quarantined").over(Window.partitionBy("feed", "reason").orderBy("age_days")))
+
+
+def urls_without_success(responses: DataFrame) -> DataFrame:
+    """URLs whose responses have all failed; ``responses`` has api_url, page_id, fetched_at and reason (null: usable)."""
+    last = F.max(F.struct("fetched_at", "page_id", "reason"))
+    per_url = responses.groupBy("api_url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count("reason").alias("_failed"), last.alias("_last")
+    )
+    return per_url.filter(F.col("attempts") == F.col("_failed")).select(
+        "api_url", "attempts", F.col("_last.fetched_at").alias("last_fetched_at"), F.col("_last.reason").alias("last_reason")
+    )
+
+
+def tag_variants(site_counts: DataFrame) -> DataFrame:
+    """SiteTags that differ from another one only in case or in white space around them."""
+    site = F.lower(F.regexp_replace("SiteTag", r"^[ \t\r\n]+|[ \t\r\n]+\z", ""))
+    spelled = site_counts.select(site.alias("site"), "SiteTag", F.col("TagCount").alias("records"))
+    several = spelled.groupBy("site").count().filter("count > 1").select("site")
+    return spelled.join(several, "site", "left_semi")
+
+
+def late_by_hour(messages: DataFrame, window_seconds: int = 30) -> DataFrame:
+    """Per publish hour: messages whose count window may have closed before they arrived, and their lag.
+
+    ``messages`` has publish_time and received_at, one row per message. A message is late if
+    one received before it was published at or after the end of its window. The greatest
+    publish time so far comes from two steps: over all earlier seconds, from one row per
+    second, and within the message's own second.
+    """
+    rows = messages.select(
+        "publish_time", F.unix_micros("publish_time").alias("_p"), F.unix_micros("received_at").alias("_r"),
+        F.unix_seconds("received_at").alias("_s"),
+    )
+    earlier = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = rows.groupBy("_s").agg(F.max("_p").alias("_top")).select("_s", F.max("_top").over(earlier).alias("_before"))
+    same_second = Window.partitionBy("_s").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("_within", F.max("_p").over(same_second)).join(seconds, "_s")
+    size = window_seconds * 1_000_000
+    over = F.greatest("_before", "_within") - (F.col("_p") - F.pmod("_p", F.lit(size)) + size)
+    late = seen.select(hour_of("publish_time").alias("hour_start"), ((F.col("_r") - F.col("_p")) / 1e6).alias("_lag"), (over / 1e6).alias("_over"))
+    late = late.select("hour_start", *[F.when(F.col("_over") >= 0, F.col(c)).alias(c) for c in ("_lag", "_over")])
+    return late.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("_over").alias("late"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _lag)").alias("median_lag_s"),
+        F.max("_lag").alias("max_lag_s"), F.max("_over").alias("needed_lateness_s"),
+    )
+
+
 # --- approximate analytics ---------------------------------------------------------
 
 
@@ -345,21 +427,26 @@ def count_windows(records: DataFrame, time: str, size: str = "30 seconds") -> Da
 
 # --- leak audit ----------------------------------------------------------------------
 
-# Most distinct clear texts searched with one broadcast automaton; beyond it cells are matched whole.
-MAX_AUTOMATON_TEXTS = 2_000_000
+# A run of letters and digits, or one other character.
+_PIECE = r"([\p{L}\p{N}]+|[^\p{L}\p{N}])"
 
 
-def clear_text_leaks(tables: dict[str, DataFrame], clear: DataFrame, max_texts: int = MAX_AUTOMATON_TEXTS) -> DataFrame:
+def _stands_alone(cell: str, text: str) -> Column:
+    """Whether ``text`` occurs in ``cell`` outside any longer run of letters or digits."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    whole = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, F.lit(r"(?![\p{L}\p{N}])"))
+    return F.contains(F.col(cell), F.col(text)) & F.regexp_like(F.col(cell), whole)
+
+
+def clear_text_leaks(tables: dict[str, DataFrame], clear: DataFrame) -> DataFrame:
     """Per stored table and text column: cells containing any clear text (``table, column, leaks``).
 
-    ``clear`` has one column ``text``. The distinct texts are counted first;
-    when there are at most ``max_texts`` they are compiled into one
-    Aho-Corasick automaton, broadcast to the tasks, and every cell is scanned
-    in one pass for occurrences that stand alone (not inside a longer run of
-    letters or digits). With more texts, cells are matched whole by a join
-    instead (a containment search that large is not attempted).
+    ``clear`` has one column ``text``; only occurrences that stand alone (not inside a longer
+    run of letters or digits) count. Such an occurrence holds every piece of the text as a
+    piece of the cell, so distinct cells and texts are joined on the longest piece of the
+    text, and each pair found is then checked. Neither side has to fit in memory.
     """
-    texts = clear.filter(F.col("text").isNotNull() & (F.col("text") != "")).select("text").distinct()
+    texts = clear.filter(F.col("text") != "").select("text").distinct()
     cells = None
     for name, df in tables.items():
         cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
@@ -372,35 +459,13 @@ def clear_text_leaks(tables: dict[str, DataFrame], clear: DataFrame, max_texts:
         cells = part if cells is None else cells.unionByName(part)
     if cells is None:
         return clear.sparkSession.createDataFrame([], "table STRING, column STRING, leaks BIGINT")
-    n = texts.count()
-    if n > max_texts:
-        hits = cells.join(texts, cells["cell"] == texts["text"], "left_semi")
-    else:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for (t,) in texts.toLocalIterator():
-            automaton.add_word(t, len(t))
-        automaton.make_automaton()
-        shared = clear.sparkSession.sparkContext.broadcast(automaton)
-
-        @F.pandas_udf("boolean")
-        def contains_any(values):
-            a = shared.value
-
-            def leaks(cell):
-                for end, length in a.iter(cell):
-                    start = end - length + 1
-                    before = cell[start - 1] if start > 0 else ""
-                    after = cell[end + 1] if end + 1 < len(cell) else ""
-                    if not before.isalnum() and not after.isalnum():
-                        return True
-                return False
-
-            return values.map(leaks)
-
-        hits = cells.filter(contains_any("cell"))
-    return hits.groupBy("table", "column").agg(F.count(F.lit(1)).alias("leaks"))
+    pieces = lambda text: F.regexp_extract_all(text, F.lit(_PIECE))
+    ranked = F.transform(pieces("text"), lambda x: F.struct(F.length(x), x.rlike(r"[\p{L}\p{N}]"), x.alias("piece")))
+    keyed = texts.select("text", F.array_max(ranked)["piece"].alias("piece"))
+    counted = cells.groupBy("table", "column", "cell").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.withColumn("piece", F.explode(F.array_distinct(pieces("cell")))).join(keyed, "piece")
+    leaking = found.filter(_stands_alone("cell", "text")).select("table", "column", "cell", "n").distinct()
+    return leaking.groupBy("table", "column").agg(F.sum("n").alias("leaks"))
 
 
 # --- forecasting ---------------------------------------------------------------------

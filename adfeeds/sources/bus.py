@@ -98,6 +98,13 @@ def delivery_stats(bus: DataFrame) -> DataFrame:
     )
 
 
+def first_keyed_deliveries(bus: DataFrame) -> DataFrame:
+    """Publish and arrival time of the first delivery of each accepted message with a SiteTag."""
+    keyed = decode_deliveries(bus).filter(F.col("_error").isNull() & F.col("SiteTag").isNotNull())
+    first = keyed.groupBy("msg_id").agg(F.min(F.struct("received_at", "publish_time")).alias("first"))
+    return first.select("msg_id", "first.publish_time", "first.received_at")
+
+
 # Reference SQL (DuckDB) over a view named bus_messages: delivery statistics per message.
 DELIVERY_STATS_SQL = """
 SELECT msg_id, min(publish_time) AS publish_time, min(received_at) AS first_received,

@@ -144,6 +144,15 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     return bodies.unionByName(elements)
 
 
+def response_outcomes(pages: DataFrame) -> DataFrame:
+    """page_id, api_url and fetched_at of every response, with the reason its whole body is rejected for, or null."""
+    checked = check_bodies(pages)
+    unsure = F.col("_body_error").isNull() & F.col("_v").isNull()
+    parts = _split_bodies(F.when(unsure, F.col("body")).otherwise("[]"))
+    reason = F.coalesce("_body_error", F.when(parts.isNull(), F.lit(SYNTAX)))
+    return checked.select("page_id", "api_url", "fetched_at", reason.alias("reason"))
+
+
 def element_objects(pages: DataFrame) -> DataFrame:
     """Every element of an accepted array as text-free parse results.
 

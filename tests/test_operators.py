@@ -188,6 +188,10 @@ def test_leak_audit_finds_clear_text(spark):
     clear = spark.createDataFrame([("Ana Ruiz",), ("100787",), ("SP100",), ("Ana",)], "text STRING")
     got = {(r[0], r[1]): r[2] for r in clear_text_leaks({"t": table}, clear).collect()}
     assert got == {("t", "a"): 2, ("t", "b"): 1}
+    # Marks alone, text with a regex end-quote, repeated cells, and letters right beside a text.
+    odd = spark.createDataFrame([("a -- b",), ("a--b",), (r"x\E.y",), (r"x\E.y",), ("x-y",), ("Ñandú1",)], "a STRING")
+    texts = spark.createDataFrame([("--",), (r"x\E.y",), ("Ñandú",), ("",), (None,)], "text STRING")
+    assert [tuple(r) for r in clear_text_leaks({"t": odd}, texts).collect()] == [("t", "a", 3)]
 
 
 def test_rewrite_count_table_in_place(spark, data_dir, scratch):
