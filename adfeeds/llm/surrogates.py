@@ -135,7 +135,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     touched, whole = docs.filter(has_any), F.lit(f"({ANY})")
-    found = touched.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.regexp_extract_all("text", whole)).alias("_at", "value")).distinct()
+    found = touched.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.regexp_extract_all("text", whole)).alias("_at", "value")).distinct().checkpoint()
     chosen = choose_surrogates(found.select("value").distinct(), key)
     lists = found.join(chosen, "value").groupBy("doc_id", "_text").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_at", "surrogate"))), lambda x: x["surrogate"]).alias("_new")
