@@ -130,6 +130,13 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return dealt.mapInArrow(links, "src long, dst long").distinct()
 
 
+def groups_of_prints(marked: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint`` and ``component``, the least label of its group, for ``marked`` (fingerprint, label)."""
+    prints = marked.groupBy("fingerprint").agg(F.min("label").alias("label"))
+    links = near_links(prints.select("fingerprint"), distance)
+    return connected_components(links, prints.withColumnRenamed("fingerprint", "node")).withColumnRenamed("node", "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) whose fingerprints are linked.
 
@@ -142,18 +149,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     result. An empty table gives an empty result; other columns are ignored.
     """
     marked = docs.select(F.col("doc_id"), fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("label"))
-    links = near_links(prints.select("fingerprint"), distance)
-    groups = connected_components(links, prints.withColumnRenamed("fingerprint", "node"))
-    found = marked.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    found = marked.join(groups_of_prints(marked.withColumnRenamed("doc_id", "label"), distance), "fingerprint")
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
 
 
 def keep_first_of_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents of ``docs`` without those that have a near-duplicate of lesser doc_id in their group.
+    """One row of ``docs`` for each group of near-duplicates, that with the least doc_id.
 
-    Rows with a null doc_id are kept: nothing tells them apart from others.
+    A null doc_id comes after all others. Of rows with the same doc_id in a group, repeated
+    ones included, one stays.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    repeats = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti")
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    marked = rows.select(fingerprint(F.col("text"), shingle).alias("fingerprint"), order.alias("label")).checkpoint()
+    first = groups_of_prints(marked, distance).select("component._row").distinct()
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

@@ -36,6 +36,13 @@ def test_groups_equal_a_comparison_of_all_pairs(docs_of, prose):
     assert {r["doc_id"] for r in kept.collect()} == set(brute_groups(prints, 4)) and kept.columns == docs_of([]).columns
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, prose):
+    a, b, c, d = (prose(i) for i in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (5, a), (5, c), (None, d), (7, d), (8, d)]
+    kept = simhash.keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (5, c), (7, d)], key=str)
+
+
 def test_large_files_of_close_fingerprints_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 16)
     bits = np.random.default_rng(1).integers(0, 12, (300, 3))
