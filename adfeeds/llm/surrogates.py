@@ -62,15 +62,15 @@ def _byte(digest: Column, i: Column | int) -> Column:
     return F.conv(F.substr(digest, start, F.lit(2)), 16, 10).cast("int")
 
 
-def _name(value: Column, key: str, draw: Column, woman: int) -> Column:
-    """A title followed by made-up names in the script of the original ones."""
-    words = F.split(value, " ")
+def _name(value: Column, key: str, draw: int, woman: int) -> Column:
+    """A title followed by made-up names in the script of the original ones, longer with each draw."""
+    words, syllables = F.split(value, " "), min(4 + draw, 16)
 
     def made(word: Column, i: Column) -> Column:
         def written(script: str) -> Column:
-            digest, table = _digest(key, F.lower(word), draw), F.array(*map(F.lit, SYLLABLES[script]))
+            digest, table = _digest(key, F.lower(word), F.lit(draw)), F.array(*map(F.lit, SYLLABLES[script]))
             given, surname = (pair[woman] for pair in ENDINGS[script])
-            parts = [F.element_at(table, _byte(digest, k) % 16 + 1) for k in range(4)]
+            parts = [F.element_at(table, _byte(digest, k) % 16 + 1) for k in range(syllables)]
             return F.initcap(F.concat(*parts, F.when(i == F.size(words) - 1, surname).otherwise(given)))
 
         return F.when(i == 0, word).when(word.rlike(r"\p{IsCyrillic}"), written("cyrillic")).otherwise(written("latin"))
@@ -83,8 +83,10 @@ def _canonical(kind: Column, value: Column) -> Column:
     return F.when(kind == "phone", F.regexp_replace(value, "[^0-9]", "")).when(kind == "card", F.regexp_replace(value, "[^0-9]", "")).otherwise(F.lower(value))
 
 
-def _drawn(key: str, kind: Column, value: Column, draw: Column) -> Column:
-    digest = _digest(key, kind, _canonical(kind, value), draw)
+def _drawn(key: str, kind: Column, value: Column, draw: int) -> Column:
+    digest = _digest(key, kind, _canonical(kind, value), F.lit(draw))
+    # Short addresses have few surrogates of their length, so each draw adds a letter.
+    more = F.translate(F.substr(digest, F.lit(65 - draw), F.lit(draw)), "0123456789", "ghijklmnop")
     same_length = F.substr(digest, F.lit(1), F.length(value))
     country = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-]?)?", 0)
     octets = [F.when(F.lit(i == 0), _byte(digest, i) % 223 + 1).otherwise(_byte(digest, i)).cast("string") for i in range(4)]
@@ -92,7 +94,7 @@ def _drawn(key: str, kind: Column, value: Column, draw: Column) -> Column:
         F.when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "phone", F.concat(country, _same_format(F.substr(value, F.length(country) + 1), digest)))
         # A top-level domain that is reserved, so that no address belongs to anybody.
-        .when(kind == "email", F.regexp_replace(_same_format(value, digest), r"\.[^.]+$", ".example"))
+        .when(kind == "email", F.concat(more, F.regexp_replace(_same_format(value, digest), r"\.[^.]+$", ".example")))
         .when(kind == "key", F.when(value.rlike("[A-F]"), F.upper(same_length)).otherwise(same_length))
         .when(kind == "man", _name(value, key, draw, 0)).when(kind == "woman", _name(value, key, draw, 1))
         .otherwise(_same_format(value, digest))
@@ -104,15 +106,16 @@ def choose_surrogates(values: DataFrame, key: str) -> DataFrame:
 
     Spellings of one phone or card number, or of one e-mail address, get the same surrogate
     in their own spelling. A surrogate that another value has taken, or that is itself among
-    the values found, is drawn again; if that does not end, the format has too few
-    values for so many originals, and an error says so.
+    the values found, is drawn again, names and e-mail addresses with more letters each time.
+    If that does not end, the format has too few values for so many originals, and an error
+    says so.
     """
     kind = reduce(lambda found, k: found.when(F.col("value").rlike(f"^(?:{DETECTORS[k]})$"), k), DETECTORS, F).otherwise("key")
     known = values.select("value", kind.alias("kind")).withColumn("canonical", _canonical(F.col("kind"), F.col("value"))).checkpoint()
     real = known.select("kind", F.col("canonical").alias("drawn")).distinct()
     left, done = known, None
     for draw in range(DRAWS):
-        tried = left.withColumn("surrogate", _drawn(key, F.col("kind"), F.col("value"), F.lit(draw)))
+        tried = left.withColumn("surrogate", _drawn(key, F.col("kind"), F.col("value"), draw))
         tried = tried.withColumn("drawn", _canonical(F.col("kind"), F.col("surrogate")))
         taken = real if done is None else real.unionByName(done.select("kind", "drawn").distinct())
         first = tried.groupBy("kind", "drawn").agg(F.min("canonical").alias("canonical")).join(taken, ["kind", "drawn"], "left_anti")

@@ -77,6 +77,15 @@ def test_surrogates_stay_distinct_or_fail(spark, monkeypatch):
         surrogates.choose_surrogates(values, "k").collect()
 
 
+def test_surrogates_do_not_run_out(spark):
+    # Made-up surnames and addresses, more than there are surrogates of the shortest form.
+    letter = lambda k: F.char(97 + F.floor(F.col("id") / 26**k) % 26)
+    names = spark.range(70_000).select(F.concat(F.lit("Mr X"), *map(letter, range(4))).alias("value"))
+    mails = spark.range(26 * 26).select(F.concat(letter(0), F.lit("@"), letter(1), F.lit(".cc")).alias("value"))
+    chosen = surrogates.choose_surrogates(names.unionByName(mails), "k")
+    assert chosen.select("surrogate").distinct().count() == 70_000 + 26 * 26 == chosen.count()
+
+
 def test_preferences_write_the_shared_turns_once(spark):
     # Invented chat turns.
     schema = "conv_id long, turn long, role string, text string"
