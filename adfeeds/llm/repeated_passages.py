@@ -67,26 +67,26 @@ class Windows:
 
 
 def _counted(docs: DataFrame, count: Callable[[dict], tuple[np.ndarray, np.ndarray]], staging: str) -> DataFrame:
-    """Keys of each document with their number, as ``count`` finds them, written to ``staging``."""
+    """Keys of each row with their number, as ``count`` finds them, written to ``staging``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500).to_pylist()
                 found = [count(row) for row in part]
-                ids = np.repeat(np.array([row["doc_id"] for row in part], np.int64), [len(k) for k, _ in found])
+                ids = np.repeat(np.array([row["row"] for row in part], np.int32), [len(k) for k, _ in found])
                 keys, n = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], names=["doc_id", "key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], names=["row", "key", "n"])
 
-    schema = "doc_id long, key long, n int"
+    schema = "row int, key long, n int"
     docs.mapInArrow(rows, schema).write.parquet(staging)
     return docs.sparkSession.read.schema(schema).parquet(staging)
 
 
 def _shared(counted: DataFrame) -> DataFrame:
-    """Per document, those of its keys that occur twice or more in all documents together."""
+    """Per row key, those of its keys that occur twice or more in all documents together."""
     often = counted.groupBy("key").agg(F.sum("n").alias("total")).filter("total > 1").select("key")
-    return counted.join(often, "key").groupBy("doc_id").agg(F.collect_list("key").alias("shared"))
+    return counted.join(often, "key").groupBy("row").agg(F.collect_set("key").alias("shared"))
 
 
 def remove_repeated_passages(docs: DataFrame, staging: str, window: int = 35) -> DataFrame:
@@ -96,14 +96,15 @@ def remove_repeated_passages(docs: DataFrame, staging: str, window: int = 35) ->
     the input, so all copies of a passage go, the first one too. Returns ``doc_id``,
     ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by single spaces.
 
-    Null texts have no words. Documents shorter than a window stay whole. doc_id must be
-    filled and unique. An empty table gives an empty result; other columns are ignored.
+    Null texts have no words. Documents shorter than a window stay whole. doc_id may be
+    null or repeated. An empty table gives an empty result; other columns are ignored.
     ``staging`` is a new folder on shared storage for the counted hashes. Hashes have 64 bits.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
+    # Rows that meet under one key only share a longer list, of which each text uses its own part.
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")).withColumn("row", F.hash("doc_id", "text"))
     as_keys = lambda row: np.array(row["shared"] or [], np.int64).view(np.uint64)
     seeds = _shared(_counted(texts, lambda row: Windows(row["text"], window).minimizers(), f"{staging}/seeds"))
-    suspects = texts.join(seeds, "doc_id")
+    suspects = texts.join(seeds, "row")
     windows = _shared(_counted(suspects, lambda row: Windows(row["text"], window).suspects(as_keys(row)), f"{staging}/windows"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,4 +120,4 @@ def remove_repeated_passages(docs: DataFrame, staging: str, window: int = 35) ->
             columns = list(zip(*out, strict=True)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(windows, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return texts.join(windows, "row", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -79,3 +79,11 @@ def test_removed_words_equal_a_count_of_all_windows(docs_of, prose, staging):
     for i, ws in enumerate(words):
         left = [w for k, w in enumerate(ws) if (i, k) not in gone]
         assert (rows[i]["n_words"], rows[i]["n_removed"], rows[i]["kept"]) == (len(ws), len(ws) - len(left), " ".join(left))
+
+
+def test_passages_go_from_rows_with_null_or_repeated_ids(spark, prose, staging):
+    shared = prose(5, 14)
+    rows = [(None, f"{shared} {prose(1, 9)}"), (None, prose(2, 9)), (None, None), (3, f"{prose(3, 9)} {shared}"), (3, prose(4)), (4, prose(6)), (4, prose(6))]
+    left = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), staging, 14).collect()
+    expected = [(None, prose(1, 9)), (None, prose(2, 9)), (None, ""), (3, prose(3, 9)), (3, prose(4)), (4, ""), (4, "")]
+    assert sorted(((r["doc_id"], r["kept"]) for r in left), key=str) == sorted(expected, key=str)
