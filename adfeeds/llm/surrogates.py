@@ -17,10 +17,27 @@ from pyspark.sql import functions as F
 
 _ADDRESS = r"[\p{L}\p{N}._%+-]"
 _MALE, _FEMALE = r"(?:Mr|Herr|Señor|Monsieur|Господин)", r"(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)"
+_GAP = r"[ ./\u00A0\u202F\u2011-]"
+_PHONES = (
+    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    # With a country code, in any grouping: +44 (0)20 7946 0958, 0049 30 1234567.
+    rf"(?:\+|(?<![0-9][./:,-])00(?=[1-9][0-9]{{0,2}}{_GAP}))[1-9](?:{_GAP}?\(?[0-9]\)?){{7,14}}",
+    # With a leading zero, 9 to 11 digits, but no date and time, and no book number: 06 12 34 56 78.
+    rf"(?=\(?0[1-9])(?<![0-9][./:,-])(?<!ISBN.{{0,5}})(?![0-9]{{2}}[./-][0-9]{{2}}[./-][0-9]{{4}}(?![0-9]))\(?0[1-9](?:{_GAP}?[0-9]\)?){{7,9}}",
+    # With an area code in brackets that is no year: (11) 91234-5678.
+    rf"(?:[78]{_GAP}?)?\((?!(?:1[89]|20)[0-9]{{2}}\))(?=(?:[^0-9]{{0,2}}[0-9]){{9}})[0-9]{{2,5}}\){_GAP}?[0-9]{{2,5}}(?:{_GAP}[0-9]{{2,5}}){{1,3}}",
+    # Groupings that tables of numbers seldom have: 8 495 123 45 67, 495 123-45-67, 912 34 56 78, 138 1234 5678.
+    rf"[78]{_GAP}[0-9]{{3}}{_GAP}[0-9]{{3}}{_GAP}[0-9]{{2}}{_GAP}[0-9]{{2}}",
+    rf"[0-9]{{3}}{_GAP}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}",
+    rf"[6-9][0-9]{{2}}(?:{_GAP}[0-9]{{2}}){{3}}",
+    rf"1[3-9][0-9]{_GAP}[0-9]{{4}}{_GAP}[0-9]{{4}}",
+)
+# Country codes have one to three digits, and none is the beginning of another.
+_COUNTRY = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})[ .-]?)?"
 DETECTORS = {
     "email": rf"(?<!{_ADDRESS}){_ADDRESS}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+",
     "ip": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}])",
+    "phone": rf"(?=[+(0-9])(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_PHONES)})(?![\p{{L}}\p{{N}}])",
     "card": r"(?<![\p{L}\p{N}])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\p{L}\p{N}])",
     "key": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
     "man": rf"(?<!\p{{L}}){_MALE}\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
@@ -87,12 +104,14 @@ def _drawn(key: str, kind: Column, value: Column, draw: int) -> Column:
     digest = _digest(key, kind, _canonical(kind, value), F.lit(draw))
     # Short addresses have few surrogates of their length, so each draw adds a letter.
     more = F.translate(F.substr(digest, F.lit(65 - draw), F.lit(draw)), "0123456789", "ghijklmnop")
+    # Phone numbers keep their length unless most numbers of that length are taken.
+    digits = F.translate(F.substr(digest, F.lit(1), F.lit(max(0, draw - 9))), "abcdef", "012345")
     same_length = F.substr(digest, F.lit(1), F.length(value))
-    country = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-]?)?", 0)
+    country = F.regexp_extract(value, _COUNTRY, 0)
     octets = [F.when(F.lit(i == 0), _byte(digest, i) % 223 + 1).otherwise(_byte(digest, i)).cast("string") for i in range(4)]
     return (
         F.when(kind == "ip", F.concat_ws(".", *octets))
-        .when(kind == "phone", F.concat(country, _same_format(F.substr(value, F.length(country) + 1), digest)))
+        .when(kind == "phone", F.concat(country, _same_format(F.substr(value, F.length(country) + 1), digest), digits))
         # A top-level domain that is reserved, so that no address belongs to anybody.
         .when(kind == "email", F.concat(more, F.regexp_replace(_same_format(value, digest), r"\.[^.]+$", ".example")))
         .when(kind == "key", F.when(value.rlike("[A-F]"), F.upper(same_length)).otherwise(same_length))
@@ -131,8 +150,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (doc_id, text and any others) with personal data in ``text`` replaced.
 
     E-mail addresses, IPv4 addresses, phone and card numbers, hexadecimal keys and names
-    after a title are found in whole texts. Texts without any, null and empty ones stay as
-    they are. Repeated rows and an empty table give as many rows as they had; doc_id only
+    after a title are found in whole texts. Phone numbers need a country code, a leading zero,
+    an area code in brackets or a usual grouping: 5551234567, 98765 43210 or 612 345 678 can
+    be any number. Texts without any finding, null and empty ones stay as they are. Repeated
+    rows and an empty table give as many rows as they had; doc_id only
     has to tell different texts apart. ``key`` is part of the query plan, so keep event logs
     as private as the key.
     """

@@ -67,6 +67,29 @@ def test_surrogates_are_consistent_and_leave_the_rest_alone(docs_of):
     assert surrogates.replace_personal_data(docs.limit(0), "k").count() == 0
 
 
+# Made-up numbers.
+PHONES = [
+    "+44 20 7946 0958", "+44 (0)20 7946 0958", "+49 30 1234567", "+49 30/1234567", "06 12 34 56 78", "0612345678", "+34 612 345 678", "+15551234567",
+    "(017) 555-7713", "020 7946 0958", "(020) 7946 0958", "03-1234-5678", "(11) 91234-5678", "8 (495) 123-45-67", "912 34 56 78", "138 1234 5678", "0049 30 1234567", "8 495 123 45 67",
+    "495 123-45-67", "06\u00a012\u00a034\u00a056\u00a078",
+]
+NO_PHONES = [
+    "01.02.2020 12:30", "2020-01-02 12.30.45", "01/02/2020 1030", "population 612 345 678", "1,234,567", "+1,000,000", "0.0612345678", "3.0612345678",
+    "ISBN 0306406152", "Smith (2003) 423 1234-1240", "1999-2000", "+5 points", "id 5551234567", "x0612345678", "10 000 000", "12:30:45", "salary 70000-80000", "120 80 10 20", "(10) 20 30",
+]
+
+
+def test_phone_numbers_of_many_countries_are_replaced(docs_of):
+    texts = [f"Call {p}, or write." for p in PHONES] + NO_PHONES + ["Card 4556 7375 8689 9855."]
+    new = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(docs_of(texts), "k").collect()}
+    form = lambda text: re.sub("[0-9]", "0", text)
+    for i, phone in enumerate(PHONES):
+        assert phone not in new[i] and form(new[i]) == form(texts[i]), phone
+    assert [new[len(PHONES) + i] for i in range(len(NO_PHONES))] == NO_PHONES
+    assert form(new[len(texts) - 1]) == form(texts[-1]) and not re.search("4556|7375|8689|9855", new[len(texts) - 1])
+    assert new[0].startswith("Call +44 ") and new[7].startswith("Call +1")
+
+
 def test_surrogates_stay_distinct_or_fail(spark, monkeypatch):
     values = spark.createDataFrame([(f"{i}@a.b",) for i in range(10)], "value string")
     chosen = surrogates.choose_surrogates(values.filter("value < '6'"), "k").collect()
