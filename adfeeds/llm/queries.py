@@ -1,7 +1,7 @@
 """The operators of this package applied to a folder of tables, as ``(spark, folder)`` functions.
 
 ``documents`` holds doc_id, text, lang and source, ``labels`` quality marks, ``benchmark``
-evaluation texts and ``conversations`` chat turns.
+evaluation texts, ``conversations`` chat turns and ``embeddings`` vectors.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from adfeeds.llm import (
     best_fit,
     concat_packing,
     decontamination,
+    interpolation,
     language,
     line_quality,
     quality_rules,
     repeated_passages,
     simhash,
     surrogates,
+    whitening,
 )
 from adfeeds.session import checkpoint_root
 
@@ -44,8 +46,8 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def hash_remainder(divisor: int):
-    """Which of ``divisor`` folds a document belongs to, by the CRC-32 of its id as text."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+    """Which of ``divisor`` folds a document belongs to, by the CRC-32 of its id as text (null: empty)."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
 
 
 def packed_token_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,3 +114,17 @@ def surrogate_key() -> str:
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with personal data replaced by surrogates."""
     return surrogates.replace_personal_data(table(spark, folder, "documents"), surrogate_key())
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document. The fold ``held_out`` teaches the model nothing."""
+    docs = table(spark, folder, "documents").withColumn("teaches", hash_remainder(10) != 0)
+    scored = interpolation.score_texts(docs, new_folder(spark))
+    return scored.withColumn("held_out", hash_remainder(10) == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, fitted on the distinct ones."""
+    vectors = table(spark, folder, "embeddings").withColumn("vector", whitening.grid_vector(F.col("embedding")))
+    # Beyond 64 bits, which takes some hundred million distinct vectors, the deviation is null.
+    return whitening.whiten(vectors, new_folder(spark)).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
