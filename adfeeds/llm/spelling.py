@@ -12,20 +12,18 @@ word of the file still asks each part.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LIST = 4096  # words in one index; a file with more words is split
 BATCH = 10_000  # rows handed back at once
-DISTINCT = 200_000  # words counted in a task before they are passed on
-RUN = re.compile("[a-zÀ-ÿ]+")
+BETWEEN = "[^a-zÀ-ÿ]+"  # what separates words
 
 
 class PositionIndex:
@@ -65,21 +63,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` of all runs of Latin letters in ``docs`` (text), with A-Z as a-z."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
-
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                found.update(RUN.findall(text.lower().decode()))
-                if len(found) > DISTINCT:
-                    yield counted()
-                    found.clear()
-        yield counted()
-
-    texts = docs.filter(F.col("text").isNotNull()).select(F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            found = pc.split_pattern_regex(pc.ascii_lower(batch["text"]), BETWEEN).flatten().value_counts()
+            yield pa.RecordBatch.from_arrays(found.flatten(), names=["word", "n"])
+
+    texts = docs.filter(F.col("text").isNotNull()).select(F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(count, "word string, n long").filter("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
