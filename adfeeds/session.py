@@ -58,3 +58,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` on its own file system, local or not; an existing folder stays."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(found)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(found, True)

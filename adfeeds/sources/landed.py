@@ -208,7 +208,11 @@ def cells_to_raw(records: DataFrame, now: dt.datetime | str | None = None) -> Da
     SourceSystem is the first cell; LastUpdatedTime the run clock whatever the
     second cell held; Products is null; empty numeric cells give null.
     """
-    ok = records.filter(F.col("_error").isNull())
+    return judged_cells_to_raw(records.filter(F.col("_error").isNull()), now).drop("_error")
+
+
+def judged_cells_to_raw(records: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
+    """As ``cells_to_raw``, with ``_error``: rejected records stay, with nulls in all raw columns."""
     cell = _cell
     values = {
         "SiteTag": cell("SiteTag"),
@@ -223,7 +227,8 @@ def cells_to_raw(records: DataFrame, now: dt.datetime | str | None = None) -> Da
         "Clicks": _integer_cell(cell("Clicks")),
         "Date": cell("Date"),
     }
-    return ok.select("file_path", "record_no", "first_modified", *[values[c].alias(c) for c in RAW_COLUMNS])
+    accepted = F.col("_error").isNull()
+    return records.select("file_path", "record_no", "first_modified", "_error", *[F.when(accepted, values[c]).alias(c) for c in RAW_COLUMNS])
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:

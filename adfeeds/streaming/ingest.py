@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adfeeds.functions.tokens import Policy
 from adfeeds.operators.windows import format_counts, window_counts
-from adfeeds.schema import FEED_DATABASE, FEED_REST, RAW_COLUMNS, WINDOW_SIZE
+from adfeeds.schema import FEED_DATABASE, FEED_MESSAGES, FEED_REST, RAW_COLUMNS, WINDOW_SIZE
 from adfeeds.session import make_folder, path_exists
 from adfeeds.sources import partner, rest
 from adfeeds.streaming import sources
@@ -58,9 +58,11 @@ def create_sinks(spark: SparkSession, paths: IngestPaths) -> None:
         make_folder(spark, p)
 
 
-def stage_snapshots(spark: SparkSession, pages: DataFrame, partner_table: DataFrame, staging: str) -> bool:
+def stage_snapshots(spark: SparkSession, pages: DataFrame, partner_table: DataFrame, staging: str, policy: Policy) -> bool:
     """Conform the REST and partner snapshots once and stage them; skipped when already staged.
 
+    The policy is applied before, so no text it protects is stored.
+
     Returns True if this call staged them.
     """
     marker = f"{staging}/{STAGED_MARKER}"
@@ -78,6 +80,7 @@ def stage_snapshots(spark: SparkSession, pages: DataFrame, partner_table: DataFr
     rest_rows = sources._located(rest_rows, FEED_REST, "fetched_at", page_id="page_id", pos="pos")
     db = partner.partner_rows(partner_table).withColumn("_error", F.lit(None).cast("string"))
     db = sources._located(db, FEED_DATABASE, "updated_at", row_id="row_id")
+    rest_rows, db = policy.apply(rest_rows, FEED_REST), policy.apply(db, FEED_DATABASE)
     rest_rows.unionByName(db).write.mode("overwrite").parquet(f"{staging}/snapshots")
     spark.createDataFrame([(1,)], "staged INT").write.mode("overwrite").parquet(marker)
     return True
@@ -129,11 +132,7 @@ class StreamIngest:
         snaps = sources.replay_stream(
             self.spark, f"{self.paths.staging}/snapshots", _union_schema(self.spark), snapshots_per_batch
         )
-        msgs = self.policy.apply(msgs, "messages")
-        snaps_rest = self.policy.apply(snaps.filter(F.col("feed") == FEED_REST), FEED_REST)
-        snaps_db = self.policy.apply(snaps.filter(F.col("feed") == FEED_DATABASE), FEED_DATABASE)
-        union = msgs.unionByName(files).unionByName(snaps_rest).unionByName(snaps_db)
-        return sources.stamp_batch(union)
+        return sources.stamp_batch(self.policy.apply(msgs, FEED_MESSAGES).unionByName(files).unionByName(snaps))
 
     def start(
         self,
@@ -146,7 +145,7 @@ class StreamIngest:
         for p in (self.paths.raw, self.paths.counts, self.paths.quarantine):
             if not path_exists(self.spark, p):
                 raise RuntimeError(f"sink {p} does not exist; create it before starting the ingest")
-        stage_snapshots(self.spark, pages, partner_table, self.paths.staging)
+        stage_snapshots(self.spark, pages, partner_table, self.paths.staging, self.policy)
         union = self.union(bus_deliveries, landed_versions)
         paths, size = self.paths, self.window_size
         writer = (

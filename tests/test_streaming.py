@@ -164,3 +164,17 @@ def test_bounded_dedupe_matches_exact_within_horizon(spark, scratch):
         s = sources.first_deliveries(sources.bus_replay(spark, folder), horizon)
         _run(s.writeStream.format("parquet").option("path", f"{scratch}/{name}"), f"{scratch}/ck-{name}")
         assert sorted(r[0] for r in spark.read.parquet(f"{scratch}/{name}").select("msg_id").collect()) == [1, 2, 3, 4]
+
+
+def test_earliest_version_in_a_micro_batch_is_read(spark, scratch):
+    from adfeeds.streaming import sources
+
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    batches = [[("a.csv", at(5), 1, b"late"), ("a.csv", at(1), 1, b"first"), ("b.csv", at(7), 1, b"b")], [("a.csv", at(0), 1, b"older"), ("c.csv", at(9), 1, b"c")]]
+    schema = "file_path STRING, modified_at TIMESTAMP, size_bytes BIGINT, content BINARY"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        time.sleep(1.1)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(f"{scratch}/in")
+    _run(sources.first_sightings(stream).writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck-first")
+    assert sorted(bytes(r["content"]) for r in spark.read.parquet(f"{scratch}/out").collect()) == [b"b", b"c", b"first"]
