@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfeeds.schema import FEED_FILES, PEOPLE_COLUMNS
+from adfeeds.functions import pii
+from adfeeds.schema import FEED_FILES, PEOPLE_COLUMNS, TEXT_COLUMNS
 
 
 def token_text(key: bytes, column: str, text: str | None) -> str | None:
@@ -71,32 +72,42 @@ def tokenize_columns(df: DataFrame, columns: tuple[str, ...] | list[str], key: b
 
 @dataclass(frozen=True)
 class Policy:
-    """Which columns of which feed are tokenized, and the key.
+    """Which columns of which feed are tokenized, the key, and what is redacted in other text.
 
-    ``batch_size`` bounds the rows per call when the work goes through a
+    ``detectors`` names what to replace by its type (see :mod:`adfeeds.functions.pii`) in the
+    text columns of all feeds that are not tokenized. Tokens are made from the text as
+    delivered. ``batch_size`` bounds the rows per call when the work goes through a
     per-batch service (:func:`adfeeds.operators.batching.map_batches`).
     """
 
     key: bytes = field(repr=False)
+    batch_size: int
     columns: dict[str, tuple[str, ...]] = field(default_factory=lambda: {FEED_FILES: PEOPLE_COLUMNS})
-    batch_size: int = 100
+    detectors: tuple[str, ...] = ()
 
     def __post_init__(self):
         if not isinstance(self.key, (bytes, bytearray)) or not self.key:
             raise ValueError("a de-identification policy needs a non-empty key")
         if not isinstance(self.batch_size, int) or self.batch_size < 1:
             raise ValueError("batch_size must be at least 1")
+        if self.detectors:
+            pii.pattern(self.detectors)  # refuses unknown names
 
     @classmethod
-    def every_feed(cls, key: bytes, batch_size: int = 100) -> "Policy":
+    def every_feed(cls, key: bytes, batch_size: int, detectors: tuple[str, ...] = ()) -> "Policy":
         from adfeeds.schema import FEED_DATABASE, FEED_MESSAGES, FEED_REST
 
         return cls(
             key=key,
             columns={f: PEOPLE_COLUMNS for f in (FEED_MESSAGES, FEED_REST, FEED_FILES, FEED_DATABASE)},
             batch_size=batch_size,
+            detectors=detectors,
         )
 
     def apply(self, df: DataFrame, feed: str) -> DataFrame:
         cols = [c for c in self.columns.get(feed, ()) if c in df.columns]
+        if self.detectors:
+            texts = [c for c in TEXT_COLUMNS if c in df.columns and c not in cols]
+            found = lambda c: pii.has_match(F.col(c), self.detectors)
+            df = df.withColumns({c: F.when(found(c), pii.redact(F.col(c), self.detectors)).otherwise(F.col(c)) for c in texts})
         return tokenize_columns(df, cols, self.key) if cols else df

@@ -17,11 +17,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfeeds.functions.stamps import clock
 from adfeeds.functions.tokens import Policy
-from adfeeds.schema import FEED_DATABASE, FEED_FILES, FEED_MESSAGES, FEED_REST, RAW_COLUMNS
+from adfeeds.schema import FEED_DATABASE, FEED_FILES, FEED_MESSAGES, FEED_REST, LABEL_MESSAGES, RAW_COLUMNS
 from adfeeds.sources import bus, landed, partner, rest
 
 
+# Where a record came from, for the quarantine. Each feed fills its own.
+LOCATION_COLUMNS = ("msg_id", "page_id", "pos", "file_path", "record_no", "row_id")
+
+
+def located(df: DataFrame, feed: str, window_time: str, **locations: str) -> DataFrame:
+    """``df`` (_error and raw columns) as feed, window_time, _error, location and raw columns."""
+    cols = [F.lit(feed).alias("feed"), F.col(window_time).alias("window_time"), F.col("_error")]
+    for name in LOCATION_COLUMNS:
+        src = locations.get(name)
+        cols.append((F.col(src) if src else F.lit(None)).cast("string" if name == "file_path" else "bigint").alias(name))
+    return df.select(*cols, *RAW_COLUMNS)
+
+
 @dataclass(frozen=True)
 class FeedPaths:
     """Where each feed's table lives."""
@@ -51,13 +65,18 @@ class Feeds:
     """Lazily built DataFrames for the four feeds of one run.
 
     ``now`` is the run clock stamped on every record (whole seconds, UTC);
-    when None each query stamps its own start time.
+    when None each query stamps its own start time. ``inputs`` gives DataFrames to
+    use in place of tables at ``paths``, such as live REST or JDBC reads, under the names
+    ``bus_table``, ``api_table``, ``landed_table`` and ``partner_table``.
     """
 
-    def __init__(self, spark: SparkSession, paths: FeedPaths, now: dt.datetime | str | None = None):
+    def __init__(self, spark: SparkSession, paths: FeedPaths | None, now: dt.datetime | str | None = None, **inputs: DataFrame):
         self.spark = spark
         self.paths = paths
         self.now = now
+        if unknown := set(inputs) - {"bus_table", "api_table", "landed_table", "partner_table"}:
+            raise ValueError(f"unknown inputs: {sorted(unknown)}")
+        self.__dict__.update(inputs)  # found there before the cached properties read anything
 
     # -- raw inputs ---------------------------------------------------------
     @cached_property
@@ -142,6 +161,24 @@ class Feeds:
             out[feed] = df.select(F.lit(feed).alias("feed"), F.col(time_col).alias("window_time"), *cols)
         return out
 
+    def judged(self, policy: Policy) -> DataFrame:
+        """Accepted and rejected records of all feeds, de-identified, with each input read in one place.
+
+        Columns: feed, window_time, _error, where the record came from, and the raw columns.
+        """
+        accepted = F.col("_error").isNull()
+        messages = self.bus_decoded.withColumns({
+            "SourceSystem": F.when(accepted, F.lit(LABEL_MESSAGES)), "LastUpdatedTime": F.when(accepted, clock(self.now)),
+        })
+        files = landed.judged_cells_to_raw(self.csv_records, self.now)
+        database = self.database_rows.withColumn("_error", F.lit(None).cast("string"))
+        return union_feeds(
+            located(policy.apply(messages, FEED_MESSAGES), FEED_MESSAGES, "publish_time", msg_id="msg_id"),
+            located(policy.apply(rest.judged_elements(self.api_table, self.now), FEED_REST), FEED_REST, "fetched_at", page_id="page_id", pos="pos"),
+            located(policy.apply(files, FEED_FILES), FEED_FILES, "first_modified", file_path="file_path", record_no="record_no"),
+            located(policy.apply(database, FEED_DATABASE), FEED_DATABASE, "updated_at", row_id="row_id"),
+        )
+
     def accepted(self, policy: Policy | None = None, columns=None) -> DataFrame:
         """Bag union of the four conformed feeds, by column name, duplicates kept."""
         return union_feeds(*self.conformed(policy, columns).values())

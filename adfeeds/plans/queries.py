@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfeeds.functions import json_records
+from adfeeds.functions import json_records, pii
 from adfeeds.functions.tokens import Policy, token_column
 from adfeeds.operators import batching, deltas
 from adfeeds.operators.windows import format_counts, window_counts
@@ -229,6 +229,12 @@ def deidentify_every_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds(spark, folder).accepted(every_feed_policy()).select(*RAW_COLUMNS)
 
 
+def ingest_with_pii_detectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill rows with people columns tokenized and personal data in all other text replaced by its type."""
+    policy = Policy.every_feed(token_key(), DEFAULT_BATCH_SIZE, pii.INFO_TYPES)
+    return feeds(spark, folder).accepted(policy).select(*RAW_COLUMNS)
+
+
 def union_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each feed contributes to the bag union."""
     return feeds(spark, folder).accepted(columns=()).groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
@@ -545,7 +551,7 @@ def audit_clear_pii_in_outputs(spark: SparkSession, folder: str) -> DataFrame:
     sinks = BatchSinks.under(f"{run}/tables")
     create_sinks(spark, sinks)
     paths = FeedPaths.in_folder(folder)
-    run_batch_ingest(spark, paths, sinks, every_feed_policy(), f"{run}/staging", DEFAULT_NOW)
+    run_batch_ingest(feeds(spark, folder), sinks, every_feed_policy(), f"{run}/staging")
 
     f = feeds(spark, folder)
     accepted = f.accepted()

@@ -63,6 +63,8 @@ CSV_CELLS = (
     "Type",
 )
 
+TEXT_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields if isinstance(f.dataType, T.StringType))
+
 # Columns that carry personal data and are tokenized under a policy.
 PEOPLE_COLUMNS = ("Salesperson", "SalespersonId")
 

@@ -119,6 +119,22 @@ def _elements(checked: DataFrame) -> DataFrame:
     return parsed.select(*cols).unionByName(refused.select(*cols)).unionByName(not_json.select(*cols))
 
 
+def judged_elements(pages: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
+    """Every element and every rejected body (pos null) of ``pages``, read once.
+
+    Columns: page_id, pos, fetched_at, _error and the raw columns, which are null if _error is not.
+    """
+    checked = check_bodies(pages)
+    bodies = checked.filter(F.col("_body_error").isNotNull()).select(
+        "page_id", F.lit(None).cast("bigint").alias("pos"), "fetched_at", F.col("_body_error").alias("_error"),
+        *[F.lit(None).cast(RAW_SCHEMA[c].dataType).alias(c) for c in RAW_COLUMNS],
+    )
+    accepted = F.col("_error").isNull()
+    return _elements(checked).unionByName(bodies).withColumns({
+        "SourceSystem": F.when(accepted, F.lit(LABEL_REST)), "LastUpdatedTime": F.when(accepted, clock(now)),
+    })
+
+
 def explode_pages(pages: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
     """One typed raw row per accepted element: page_id, pos, fetched_at and the raw columns."""
     return (

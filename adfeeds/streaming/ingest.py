@@ -27,11 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adfeeds.functions.tokens import Policy
 from adfeeds.operators.windows import format_counts, window_counts
+from adfeeds.plans.feeds import LOCATION_COLUMNS, located
 from adfeeds.schema import FEED_DATABASE, FEED_MESSAGES, FEED_REST, RAW_COLUMNS, WINDOW_SIZE
 from adfeeds.session import make_folder, path_exists
 from adfeeds.sources import partner, rest
 from adfeeds.streaming import sources
-from adfeeds.streaming.sources import LOCATION_COLUMNS
 
 STAGED_MARKER = "_staged"
 
@@ -68,18 +68,9 @@ def stage_snapshots(spark: SparkSession, pages: DataFrame, partner_table: DataFr
     marker = f"{staging}/{STAGED_MARKER}"
     if path_exists(spark, marker):
         return False
-    checked = rest.check_bodies(pages)
-    elements = rest._elements(checked)
-    bodies = checked.filter(F.col("_body_error").isNotNull()).select(
-        "page_id", F.lit(None).cast("bigint").alias("pos"), "fetched_at", F.col("_body_error").alias("_error"),
-        *[F.lit(None).cast(t).alias(c) for c, t in sources._RAW_TYPES],
-    )
-    rest_rows = elements.unionByName(bodies).withColumn(
-        "SourceSystem", F.when(F.col("_error").isNull(), F.lit("CPAX_API"))
-    )
-    rest_rows = sources._located(rest_rows, FEED_REST, "fetched_at", page_id="page_id", pos="pos")
+    rest_rows = located(rest.judged_elements(pages), FEED_REST, "fetched_at", page_id="page_id", pos="pos")
     db = partner.partner_rows(partner_table).withColumn("_error", F.lit(None).cast("string"))
-    db = sources._located(db, FEED_DATABASE, "updated_at", row_id="row_id")
+    db = located(db, FEED_DATABASE, "updated_at", row_id="row_id")
     rest_rows, db = policy.apply(rest_rows, FEED_REST), policy.apply(db, FEED_DATABASE)
     rest_rows.unionByName(db).write.mode("overwrite").parquet(f"{staging}/snapshots")
     spark.createDataFrame([(1,)], "staged INT").write.mode("overwrite").parquet(marker)

@@ -39,7 +39,7 @@ def test_key_stays_out_of_plan(spark):
 
 def test_policy_requires_key_and_batch_size():
     with pytest.raises(ValueError):
-        Policy(key=b"")
+        Policy(key=b"", batch_size=100)
     with pytest.raises(ValueError):
         Policy(key=KEY, batch_size=0)
 

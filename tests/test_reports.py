@@ -224,11 +224,18 @@ def test_arrival_lag_ranks(spark, data_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(lags))
 
 
-def test_pii_findings_match_python_regex(spark, records):
-    from adfeeds.functions import pii
+# The plain rules: an e-mail address, a phone number or an IPv4 address.
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+PII = (
+    r"([A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})|"
+    r"((?<![0-9])(?:\+[0-9]{1,3}-)?[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9]))|"
+    rf"((?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9.]))"
+)
+
 
+def test_pii_findings_match_python_regex(spark, records):
     folder, _, rows = records
-    rx = re.compile(pii.COMBINED)
+    rx = re.compile(PII)
     findings, cells = collections.Counter(), collections.Counter()
     for r in rows:
         for col in ("SiteTag", "Type", "Products", "Salesperson", "SalespersonId", "Date"):
@@ -246,10 +253,8 @@ def test_pii_findings_match_python_regex(spark, records):
 
 
 def test_redacted_cells_match_python_regex(spark, data_dir):
-    from adfeeds.functions import pii
-
     folder = f"{data_dir}/sf0.001"
-    rx = re.compile(pii.COMBINED)
+    rx = re.compile(PII)
 
     def redact(text):
         return rx.sub(lambda m: "[EMAIL]" if m.group(1) else "[PHONE]" if m.group(2) else "[IPV4]", text)

@@ -129,11 +129,11 @@ def test_landed_watch_reads_each_path_once(spark, scratch):
     paths = ingest.IngestPaths.under(f"{scratch}/job")
     ingest.create_sinks(spark, paths)
     key = b"made-up-test-key"
-    q = ingest.watch_landed(spark, f"{folder}/*.csv", Policy(key=key), paths, trigger={"availableNow": True})
+    q = ingest.watch_landed(spark, f"{folder}/*.csv", Policy(key=key, batch_size=100), paths, trigger={"availableNow": True})
     q.awaitTermination()
     with open(f"{folder}/a.csv", "a", encoding="latin-1") as f:
         f.write("files,old,2024-01-01,site-9,Cy,9,1,1,1.00,video\n")
-    q = ingest.watch_landed(spark, f"{folder}/*.csv", Policy(key=key), paths, trigger={"availableNow": True})
+    q = ingest.watch_landed(spark, f"{folder}/*.csv", Policy(key=key, batch_size=100), paths, trigger={"availableNow": True})
     q.awaitTermination()
     raw = spark.read.parquet(paths.raw).collect()
     assert [(r["SiteTag"], r["Salesperson"] != "Ana Ruiz") for r in raw] == [("site-1", True)]
