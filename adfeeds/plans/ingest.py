@@ -65,7 +65,8 @@ def _staged(feeds: Feeds, policy: Policy, staging: str, window_size: str) -> dic
     return {"raw": accepted.select(*RAW_COLUMNS), "counts": spark.read.parquet(f"{staging}/counts"), "quarantine": rejected}
 
 
-def _fill(spark: SparkSession, tables: dict[str, DataFrame], sinks: dict[str, str], append: Callable[[DataFrame, str], None], staging: str) -> None:
+def fill(spark: SparkSession, tables: dict[str, DataFrame], sinks: dict[str, str], append: Callable[[DataFrame, str], None], staging: str) -> None:
+    """Hand each of ``tables`` to its sink, and note under ``staging`` that it is done, so it is not done again."""
     for name, rows in tables.items():
         if not path_exists(spark, f"{staging}/done-{name}"):
             append(rows, sinks[name])
@@ -81,7 +82,7 @@ def run_batch_ingest(feeds: Feeds, sinks: BatchSinks, policy: Policy, staging: s
     for name, p in sinks.all().items():
         if not path_exists(feeds.spark, p):
             raise RuntimeError(f"sink {name} at {p} does not exist")
-    _fill(feeds.spark, _staged(feeds, policy, staging, window_size), sinks.all(), append_to_path, staging)
+    fill(feeds.spark, _staged(feeds, policy, staging, window_size), sinks.all(), append_to_path, staging)
 
 
 def load_into_tables(
@@ -99,7 +100,7 @@ def load_into_tables(
     sinks = {"raw": raw_table, "counts": count_table, "quarantine": quarantine_table}
     if missing := [t for t in sinks.values() if not spark.catalog.tableExists(t)]:
         raise RuntimeError(f"tables {missing} do not exist")
-    _fill(spark, _staged(feeds, policy, staging, window_size), sinks, append_to_table, staging)
+    fill(spark, _staged(feeds, policy, staging, window_size), sinks, append_to_table, staging)
 
 
 def read_sinks(spark: SparkSession, sinks: BatchSinks) -> dict[str, DataFrame]:
