@@ -22,7 +22,7 @@ from adfeeds.functions import json_records, pii
 from adfeeds.functions.tokens import Policy, token_column
 from adfeeds.operators import batching, deltas
 from adfeeds.operators.windows import format_counts, window_counts
-from adfeeds.plans import reports
+from adfeeds.plans import recovery, reports
 from adfeeds.plans.feeds import FeedPaths, Feeds
 from adfeeds.schema import (
     FEED_DATABASE,
@@ -240,6 +240,11 @@ def union_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return feeds(spark, folder).accepted(columns=()).groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def recover_unknown_field_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that were rejected only for unknown fields, as accepted without these."""
+    return recovery.recovered_records(feeds(spark, folder)).drop("window_time")
+
+
 def tag_feed_and_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Per SourceSystem label: the run stamp and the number of rows."""
     return reports.tag_feed_and_stamp(feeds(spark, folder).accepted(columns=("SourceSystem", "LastUpdatedTime")))

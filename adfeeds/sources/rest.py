@@ -55,8 +55,8 @@ _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
 _TOKENS = re.compile(_STRING + r"|[\[\]{},]", re.DOTALL)
 
 
-def split_json_array(text: str) -> list[str]:
-    """Element texts of one valid JSON array, each exactly as written."""
+def split_json(text: str) -> list[str]:
+    """Texts of the elements of one valid JSON array, or of the members of an object, each exactly as written."""
     out: list[str] = []
     depth, start = 0, None
     for m in _TOKENS.finditer(text):
@@ -94,9 +94,9 @@ def _valid_ignoring_duplicates(text: str) -> bool:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _split_bodies(bodies: pd.Series) -> pd.Series:
+def split_bodies(bodies: pd.Series) -> pd.Series:
     """Element texts of bodies the variant parser refused; null for a body that is not strict JSON."""
-    return bodies.map(lambda b: split_json_array(b) if _valid_ignoring_duplicates(b) else None)
+    return bodies.map(lambda b: split_json(b) if _valid_ignoring_duplicates(b) else None)
 
 
 def _elements(checked: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _elements(checked: DataFrame) -> DataFrame:
     parsed = decode_objects(parsed, None, parsed="_e").withColumn(
         "_error", F.when(F.is_variant_null("_e"), F.lit(NOT_OBJECT)).otherwise(F.col("_error"))
     ).drop("_e")
-    split = ok.filter(F.col("_v").isNull()).select("page_id", "fetched_at", _split_bodies("body").alias("_parts"))
+    split = ok.filter(F.col("_v").isNull()).select("page_id", "fetched_at", split_bodies("body").alias("_parts"))
     refused = split.select("page_id", "fetched_at", F.posexplode("_parts").alias("pos", "_t"))
     refused = decode_objects(refused, "_t").drop("_t")
     not_json = split.filter(F.col("_parts").isNull()).select(
@@ -164,7 +164,7 @@ def response_outcomes(pages: DataFrame) -> DataFrame:
     """page_id, api_url and fetched_at of every response, with the reason its whole body is rejected for, or null."""
     checked = check_bodies(pages)
     unsure = F.col("_body_error").isNull() & F.col("_v").isNull()
-    parts = _split_bodies(F.when(unsure, F.col("body")).otherwise("[]"))
+    parts = split_bodies(F.when(unsure, F.col("body")).otherwise("[]"))
     reason = F.coalesce("_body_error", F.when(parts.isNull(), F.lit(SYNTAX)))
     return checked.select("page_id", "api_url", "fetched_at", reason.alias("reason"))
 
@@ -182,7 +182,7 @@ def element_objects(pages: DataFrame) -> DataFrame:
         "page_id", F.posexplode(F.variant_get("_v", "$", "array<variant>")).alias("pos", "_p")
     ).withColumn("_t", F.lit(None).cast("string"))
     refused = ok.filter(F.col("_v").isNull()).select(
-        "page_id", F.posexplode(_split_bodies("body")).alias("pos", "_t")
+        "page_id", F.posexplode(split_bodies("body")).alias("pos", "_t")
     ).withColumn("_p", F.try_parse_json("_t"))
     # Bodies that are not strict JSON explode to nothing here; they are rejected whole.
     return parsed.unionByName(refused)

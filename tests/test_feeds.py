@@ -92,9 +92,9 @@ def _rest_oracle(table):
         if value is not None and not isinstance(value, list):
             rejected.add((pid, None, "not_array"))
             continue
-        elements = rest.split_json_array(body) if value is None else None
+        elements = rest.split_json(body) if value is None else None
         if elements is None:
-            elements = rest.split_json_array(body)
+            elements = rest.split_json(body)
         for pos, text in enumerate(elements):
             reason, _ = brute.decode_payload(text.encode("utf-8"))
             if reason is None:
@@ -116,9 +116,9 @@ def test_rest_matches_oracle(spark, data_dir, folder):
     assert got_bad == exp_bad
 
 
-def test_split_json_array():
-    assert rest.split_json_array("[]") == []
-    assert rest.split_json_array(' [ {"a":"x,]"} , null,[1,2] ] ') == [' {"a":"x,]"} ', " null", "[1,2] "]
+def test_split_json():
+    assert rest.split_json("[]") == []
+    assert rest.split_json(' [ {"a":"x,]"} , null,[1,2] ] ') == [' {"a":"x,]"} ', " null", "[1,2] "]
 
 
 def _relay_oracle(content: bytes):
@@ -271,7 +271,7 @@ def test_rest_element_values_match_rules(spark, data_dir, folder):
         state, _ = brute.parse_strict(body)
         if state == "syntax":
             continue
-        for pos, text in enumerate(rest.split_json_array(body)):
+        for pos, text in enumerate(rest.split_json(body)):
             reason, row = brute.decode_payload(text.encode("utf-8"))
             if reason is None:
                 expected[(pid, pos)] = row
