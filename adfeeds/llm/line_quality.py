@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 2000  # labelled documents that the field is fitted on, at most
-SAMPLE_LINES = 64  # lines of each that the fit uses; scoring reads them all
+SAMPLE_LINES = 2000  # longer texts are not fitted on; scoring reads texts of any length
 STEPS, RATE, DECAY = 150, 0.1, 1e-3
 
 # Classes of bytes whose shares describe a line; bytes of non-ASCII letters count as small.
@@ -107,46 +107,57 @@ def _expectations(lean: np.ndarray, moves: np.ndarray, real: np.ndarray) -> tupl
 
 def fit_field(texts: list[str], good: list[bool]) -> LineField:
     """Fit a ``LineField`` by gradient ascent; the lines of a text take the label of the text."""
-    rows = [line_features(t)[0][:SAMPLE_LINES] for t in texts]
+    rows = [line_features(t)[0] for t in texts]
     every = np.concatenate(rows)
     mean, scale = every.mean(axis=0), every.std(axis=0) + 1e-6
-    steps = max(map(len, rows))
-    x = np.zeros((len(rows), steps, every.shape[1] + 1))
-    real = np.zeros((len(rows), steps), bool)
+    similar: dict[int, list[int]] = {}
     for i, r in enumerate(rows):
-        x[i, : len(r), 0], x[i, : len(r), 1:], real[i, : len(r)] = 1, (r - mean) / scale, True
-    label = np.array(good, int)
-    share = np.where(real, 1 / real.sum(axis=1, keepdims=True), 0)  # each text counts as one
-    kept = np.zeros((2, 2))
-    for a in (0, 1):
-        kept[a, a] = (real[label == a].sum(axis=1) - 1).sum()
-    theta, m, v = np.zeros(x.shape[2] + 4), 0.0, 0.0
+        similar.setdefault(len(r).bit_length(), []).append(i)
+    chains, kept = [], np.zeros((2, 2))
+    for members in similar.values():  # of similar length, so padding at most doubles them
+        x = np.zeros((len(members), max(len(rows[i]) for i in members), every.shape[1] + 1))
+        real = np.zeros(x.shape[:2], bool)
+        for k, i in enumerate(members):
+            n = len(rows[i])
+            x[k, :n, 0], x[k, :n, 1:], real[k, :n] = 1, (rows[i] - mean) / scale, True
+            kept[int(good[i]), int(good[i])] += n - 1
+        label = np.array([[good[i]] for i in members], int)
+        share = real / real.sum(axis=1, keepdims=True)  # each text counts as one
+        chains.append((x, real, label, share))
+    theta, m, v = np.zeros(every.shape[1] + 5), 0.0, 0.0
     for k in range(1, STEPS + 1):
         weights, moves = theta[:-4], theta[-4:].reshape(2, 2)
-        p, moved = _expectations(x @ weights, moves, real)
-        slope = np.concatenate([
-            np.einsum("ct,ctf->f", (label[:, None] - p) * share, x) / len(rows), (kept - moved).ravel() / max(1, kept.sum())
-        ]) - DECAY * theta
+        lines, moved = np.zeros(len(weights)), np.zeros((2, 2))
+        for x, real, label, share in chains:
+            p, pairs = _expectations(x @ weights, moves, real)
+            lines += np.tensordot((label - p) * share, x, 2)
+            moved += pairs
+        slope = np.concatenate([lines / len(rows), (kept - moved).ravel() / max(1, kept.sum())]) - DECAY * theta
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
         theta = theta + RATE * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.999**k)) + 1e-8)
     return LineField(mean, scale, theta[:-4], theta[-4:].reshape(2, 2))
 
 
-def learn_line_quality(labelled: DataFrame, docs: int = SAMPLE_DOCS) -> LineField | None:
-    """Fit the field on at most ``docs`` rows of ``labelled`` (text, quality 0 or 1).
+def learn_line_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS, lines: int = SAMPLE_LINES) -> LineField | None:
+    """Fit the field on at most ``most`` texts of ``docs`` (doc_id, text) with ``labels`` (doc_id, quality 0 or 1).
 
-    Rows are chosen by a hash of their text. Null texts and labels teach nothing. Without
-    rows of both labels there is nothing to learn, and the result is None.
+    They are chosen by a hash of their id, before any text is read; equal texts count once,
+    and texts of more than ``lines`` lines are passed over. Null ids, texts and labels teach
+    nothing. Without texts of both labels there is nothing to learn, and the result is None.
     """
-    known = labelled.filter(F.col("text").isNotNull() & F.col("quality").isin(0, 1)).select("text", "quality")
-    rows = known.orderBy(F.xxhash64("text"), "quality").limit(docs).collect()
-    if len({r["quality"] for r in rows}) < 2:
-        return None
-    return fit_field([r["text"] for r in rows], [r["quality"] == 1 for r in rows])
+    known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    chosen = docs.select("doc_id").join(known, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
+    breaks = F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit("")))
+    texts = docs.filter(breaks < lines).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = {r["text"]: r["quality"] == 1 for r in texts.select("text", "quality").orderBy("doc_id").limit(most).collect()}
+    return fit_field(list(found), list(found.values())) if len(set(found.values())) == 2 else None
 
 
 def line_quality(text: Column, field: LineField | None) -> Column:
-    """Score of a text column between 0 and 1. Null counts as empty; without a field all score 0.5."""
+    """Score of a text column between 0 and 1, from all lines of texts of any length.
+
+    Null counts as empty; without a field all score 0.5.
+    """
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -9,6 +9,7 @@ rules speak for. Everything runs as DataFrame expressions and aggregations.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -140,7 +141,8 @@ def fit_votes(voted: DataFrame, rounds: int = ROUNDS) -> VoteModel:
             for r, hits, cast in zip(rules, sums, sums[len(rules) :], strict=False)
         })
         if all(abs(model.accuracy[r] - before.accuracy[r]) < SETTLED for r in rules):
-            break
+            return model
+    warnings.warn(f"rule accuracies still changed after {rounds} rounds", stacklevel=2)
     return model
 
 

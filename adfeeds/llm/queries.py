@@ -95,7 +95,7 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document from its lines. The fold ``held_out`` teaches nothing."""
     docs = table(spark, folder, "documents").withColumn("held_out", hash_remainder(3) == 1)
     labels = table(spark, folder, "labels").select("doc_id", "quality")
-    field = line_quality.learn_line_quality(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    field = line_quality.learn_line_quality(docs.filter(~F.col("held_out")), labels)
     scored = docs.select("doc_id", "held_out", line_quality.line_quality(F.col("text"), field).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -159,8 +159,8 @@ def keep_first_of_group(docs: DataFrame, shingle: int = 4, distance: int = 4) ->
     A null doc_id comes after all others. Of rows with the same doc_id in a group, repeated
     ones included, one stays.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    marked = rows.select(fingerprint(F.col("text"), shingle).alias("fingerprint"), order.alias("label")).checkpoint()
-    first = groups_of_prints(marked, distance).select("component._row").distinct()
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    order = F.struct(F.col("doc.doc_id").isNull().alias("last"), "doc.doc_id", "row")
+    marked = rows.select(fingerprint(F.col("doc.text"), shingle).alias("fingerprint"), order.alias("label")).checkpoint()
+    first = groups_of_prints(marked, distance).select("component.row").distinct()
+    return rows.join(first, "row", "left_semi").select("doc.*")

@@ -35,7 +35,7 @@ _PHONES = (
 # Country codes have one to three digits, and none is the beginning of another.
 _COUNTRY = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})[ .-]?)?"
 DETECTORS = {
-    "email": rf"(?<!{_ADDRESS}){_ADDRESS}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+",
+    "email": rf"(?<!{_ADDRESS}){_ADDRESS}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)++",
     "ip": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[\p{N}])",
     "phone": rf"(?=[+(0-9])(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_PHONES)})(?![\p{{L}}\p{{N}}])",
     "card": r"(?<![\p{L}\p{N}])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\p{L}\p{N}])",
@@ -108,10 +108,13 @@ def _drawn(key: str, kind: Column, value: Column, draw: int) -> Column:
     digits = F.translate(F.substr(digest, F.lit(1), F.lit(max(0, draw - 9))), "abcdef", "012345")
     same_length = F.substr(digest, F.lit(1), F.length(value))
     country = F.regexp_extract(value, _COUNTRY, 0)
+    letters = F.translate(digest, "0123456789", "ghijklmnop")
     octets = [F.when(F.lit(i == 0), _byte(digest, i) % 223 + 1).otherwise(_byte(digest, i)).cast("string") for i in range(4)]
     return (
         F.when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "phone", F.concat(country, _same_format(F.substr(value, F.length(country) + 1), digest), digits))
+        # Addresses longer than any that mail accepts get one of ordinary length.
+        .when((kind == "email") & (F.length(value) > 320), F.concat(F.substr(letters, F.lit(1), F.lit(24)), F.lit("@"), F.substr(letters, F.lit(25), F.lit(16)), F.lit(".example")))
         # A top-level domain that is reserved, so that no address belongs to anybody.
         .when(kind == "email", F.concat(more, F.regexp_replace(_same_format(value, digest), r"\.[^.]+$", ".example")))
         .when(kind == "key", F.when(value.rlike("[A-F]"), F.upper(same_length)).otherwise(same_length))
@@ -158,15 +161,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     as private as the key.
     """
     has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
-    touched, whole = docs.filter(has_any), F.lit(f"({ANY})")
-    found = touched.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.regexp_extract_all("text", whole)).alias("_at", "value")).distinct().checkpoint()
+    whole = F.lit(f"({ANY})")
+    touched = docs.filter(has_any).select("doc_id", "text", F.struct("*").alias("all"), F.xxhash64("text").alias("_text"))
+    found = touched.select("doc_id", "_text", F.posexplode(F.regexp_extract_all("text", whole)).alias("_at", "value")).distinct().checkpoint()
     chosen = choose_surrogates(found.select("value").distinct(), key)
     lists = found.join(chosen, "value").groupBy("doc_id", "_text").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_at", "surrogate"))), lambda x: x["surrogate"]).alias("_new")
     )
-    mended = touched.withColumn("_text", F.xxhash64("text")).alias("d").join(
+    mended = touched.alias("d").join(
         lists.alias("l"), F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & (F.col("d._text") == F.col("l._text"))
     )
     text = F.array_join(F.zip_with(F.split("d.text", ANY), "l._new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    columns = [text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
+    columns = [text.alias(c) if c == "text" else F.col(f"d.all.`{c}`") for c in docs.columns]
     return docs.filter(~has_any).unionByName(mended.select(*columns))

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit integers
 CACHED_WORDS = 800_000  # words remembered per task, about 200 MB
+CACHED_LENGTH = 32  # longer words are rare, or whole sentences of a script without spaces, and are not remembered
 
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as the
@@ -43,7 +44,8 @@ class WordIds(dict):
             found = array("I", [t.id for t in self._model.tokenize(piece)]).tobytes() + (self[word[-1]] if core != word else b"")
         else:
             found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = found
+        if len(word) <= CACHED_LENGTH:
+            self[word] = found
         return found
 
 

@@ -7,13 +7,19 @@ next stage reads it, so a lost executor or a failed stage never repeats earlier
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adfeeds.llm import concat_packing, decontamination, quality_rules, queries, simhash, surrogates
 
 
+def with_whole_row(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` beside the whole row, whose other columns may have any names."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality_rules.judge_quality(quality_rules.with_votes(docs)).filter("kept").select(*docs.columns)
+    return quality_rules.judge_quality(quality_rules.with_votes(with_whole_row(docs))).filter("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark text."""
-    marked = decontamination.mark_overlaps(docs, queries.table(spark, sf_dir, "benchmark"))
-    return marked.filter("size(overlaps) = 0").select(*docs.columns)
+    marked = decontamination.mark_overlaps(with_whole_row(docs), queries.table(spark, sf_dir, "benchmark"))
+    return marked.filter("size(overlaps) = 0").select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

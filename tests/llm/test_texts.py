@@ -122,3 +122,13 @@ def test_preferences_write_the_shared_turns_once(spark):
     assert [s["text"] for s in rows[1]["rejected"] if s["learned"]] == ["Go.<|im_end|>\n"] and len(rows[1]["rejected"]) == 4
     assert rows[2]["n_shared"] == 1 and rows[2]["chosen"] == [] == rows[2]["rejected"]
     assert rows[3]["n_shared"] == 0 and rows[3]["prompt"] == ""
+
+
+def test_very_long_addresses_and_clashing_columns(spark):
+    """Made-up addresses of a megabyte, in a table whose columns have the names used inside."""
+    long = "ada@" + "berg." * 200_000 + "example"
+    rows = [(1, f"Write to {long} or a@b.example.", "x", 1, "y"), (2, "nothing", "x", 2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _text string, _new int, `all` string")
+    found = sorted(surrogates.replace_personal_data(table, "made-up key").collect())
+    assert found[1] == rows[1] and tuple(found[0])[2:] == rows[0][2:]
+    assert found[0]["text"].startswith("Write to ") and "berg.berg" not in found[0]["text"] and "a@b" not in found[0]["text"]
