@@ -70,12 +70,45 @@ def tokenize_columns(df: DataFrame, columns: tuple[str, ...] | list[str], key: b
     return df.withColumns({c: token_column(c, c, key) for c in columns})
 
 
+def _secret(col: Column, key: bytes) -> Column:
+    """A 256-bit encryption key beside each cell, supplied at run time so that no plan holds it."""
+    secret = hmac.new(bytes(key), b"encryption", hashlib.sha256).digest()
+
+    @F.pandas_udf("binary")
+    def supplied(values: pd.Series) -> pd.Series:
+        return pd.Series([secret] * len(values), dtype=object)
+
+    return supplied(col)
+
+
+def encrypted(column: str, key: bytes) -> Column:
+    """Cells of ``column`` encrypted and authenticated (AES-GCM), as base64; equal cells differ. Null stays null."""
+    cell = F.col(column)
+    return F.base64(F.aes_encrypt(cell.cast("binary"), _secret(cell, key), F.lit("GCM"), F.lit("DEFAULT"), F.lit(b""), F.lit(column.encode())))
+
+
+def restored(column: str, key: bytes) -> Column:
+    """The text that ``encrypted`` hid in ``column``.
+
+    The job fails if the key is wrong, or a cell was altered or comes from another column.
+    """
+    cell = F.col(column)
+    return F.aes_decrypt(F.unbase64(cell), _secret(cell, key), F.lit("GCM"), F.lit("DEFAULT"), F.lit(column.encode())).cast("string")
+
+
+METHODS = ("token", "encrypt", "mask", "constant")
+
+
 @dataclass(frozen=True)
 class Policy:
-    """Which columns of which feed are tokenized, the key, and what is redacted in other text.
+    """Which columns of which feed are protected and how, the key, and what is redacted in other text.
+
+    ``methods`` names the method of a column: ``token`` (where it names none), ``encrypt``,
+    which a job with the key can undo, ``mask`` (a star per character) or ``constant``
+    (``[hidden]``). Null stays null.
 
     ``detectors`` names what to replace by its type (see :mod:`adfeeds.functions.pii`) in the
-    text columns of all feeds that are not tokenized. Tokens are made from the text as
+    text columns of all feeds that are not protected. Tokens are made from the text as
     delivered. ``batch_size`` bounds the rows per call when the work goes through a
     per-batch service (:func:`adfeeds.operators.batching.map_batches`).
     """
@@ -84,17 +117,20 @@ class Policy:
     batch_size: int
     columns: dict[str, tuple[str, ...]] = field(default_factory=lambda: {FEED_FILES: PEOPLE_COLUMNS})
     detectors: tuple[str, ...] = ()
+    methods: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if not isinstance(self.key, (bytes, bytearray)) or not self.key:
             raise ValueError("a de-identification policy needs a non-empty key")
         if not isinstance(self.batch_size, int) or self.batch_size < 1:
             raise ValueError("batch_size must be at least 1")
+        if unknown := set(self.methods.values()) - set(METHODS):
+            raise ValueError(f"unknown methods: {sorted(unknown)}")
         if self.detectors:
             pii.pattern(self.detectors)  # refuses unknown names
 
     @classmethod
-    def every_feed(cls, key: bytes, batch_size: int, detectors: tuple[str, ...] = ()) -> "Policy":
+    def every_feed(cls, key: bytes, batch_size: int, detectors: tuple[str, ...] = (), methods: dict[str, str] | None = None) -> "Policy":
         from adfeeds.schema import FEED_DATABASE, FEED_MESSAGES, FEED_REST
 
         return cls(
@@ -102,6 +138,7 @@ class Policy:
             columns={f: PEOPLE_COLUMNS for f in (FEED_MESSAGES, FEED_REST, FEED_FILES, FEED_DATABASE)},
             batch_size=batch_size,
             detectors=detectors,
+            methods=methods or {},
         )
 
     def apply(self, df: DataFrame, feed: str) -> DataFrame:
@@ -110,4 +147,14 @@ class Policy:
             texts = [c for c in TEXT_COLUMNS if c in df.columns and c not in cols]
             found = lambda c: pii.has_match(F.col(c), self.detectors)
             df = df.withColumns({c: F.when(found(c), pii.redact(F.col(c), self.detectors)).otherwise(F.col(c)) for c in texts})
-        return tokenize_columns(df, cols, self.key) if cols else df
+        return df.withColumns({c: self._protected(c) for c in cols}) if cols else df
+
+    def _protected(self, column: str) -> Column:
+        method = self.methods.get(column, "token")
+        if method == "encrypt":
+            return encrypted(column, self.key)
+        if method == "mask":
+            return F.regexp_replace(column, "(?s).", "*")
+        if method == "constant":
+            return F.when(F.col(column).isNotNull(), "[hidden]")
+        return token_column(column, column, self.key)

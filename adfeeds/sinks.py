@@ -8,7 +8,7 @@ replayed micro-batch idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adfeeds.session import path_exists
 
@@ -50,6 +50,30 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str, value: str =
     )
 
 
-def publish_to_folder(messages: DataFrame, path: str, value: str = "value") -> None:
-    """Publish messages as Parquet files of one publish batch each (``publish_batch`` column required)."""
-    messages.select("publish_batch", value).write.mode("append").partitionBy("publish_batch").parquet(path)
+class VersionedTable:
+    """A table that is rewritten as a whole: each version is a folder of its own under ``path``.
+
+    Readers get the latest complete version. A version is complete once Spark has put its
+    success file there, its last step, so a rewrite that fails changes nothing. Older
+    versions stay for readers that began with them; ``outdated`` lists those to delete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(int(f.getPath().getParent().getName().removeprefix("version=")) for f in found or [])
+
+    def read(self) -> DataFrame:
+        if not (versions := self._versions()):
+            raise RuntimeError(f"{self.path} has no complete version")
+        return self.spark.read.parquet(f"{self.path}/version={versions[-1]}")
+
+    def write(self, rows: DataFrame) -> None:
+        """Write ``rows``, which may come from the current version, as the next one."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/version={max(self._versions(), default=0) + 1}")
+
+    def outdated(self) -> list[str]:
+        return [f"{self.path}/version={v}" for v in self._versions()[:-1]]
