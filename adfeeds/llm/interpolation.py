@@ -24,9 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 1 << 24  # bytes of text in a block; a longer text is a block of its own
+BLOCK = 1 << 22  # bytes of text in a block; a longer text is a block of its own
 FIRST = 1 << 16  # the same for the first block of a partition, so that little text makes two blocks too
-SHARE = 1 << 24  # bytes of text whose words, or pairs, are counted in one place
+SHARE = 1 << 23  # bytes of text whose words, or pairs, are counted in one place
 LESSONS = 8  # one block in so many teaches how to mix the estimates
 STEPS = 4  # bins per factor of two for the estimates that are mixed
 LEVELS = 64  # a word seen n times is on level n.bit_length()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 LIST = 4096  # words in one index; a file with more words is split
 BATCH = 10_000  # rows handed back at once
+TEXTS = 2000  # texts cut into words at once
 BETWEEN = "[^a-zÀ-ÿ]+"  # what separates words
 
 
@@ -64,8 +65,10 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pc.split_pattern_regex(pc.ascii_lower(batch["text"]), BETWEEN).flatten().value_counts()
-            yield pa.RecordBatch.from_arrays(found.flatten(), names=["word", "n"])
+            for start in range(0, len(batch), TEXTS):
+                texts = pc.ascii_lower(batch["text"].slice(start, TEXTS))
+                found = pc.split_pattern_regex(texts, BETWEEN).flatten().value_counts()
+                yield pa.RecordBatch.from_arrays(found.flatten(), names=["word", "n"])
 
     texts = docs.filter(F.col("text").isNotNull()).select(F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(count, "word string, n long").filter("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
