@@ -45,7 +45,7 @@ def test_policy_requires_key_and_batch_size():
 
 
 def _py_redact(text):
-    rx = re.compile(pii.COMBINED)
+    rx = re.compile(brute.PII)
     kinds, out, last = [], [], 0
     for m in rx.finditer(text):
         kind = "EMAIL" if m.group(1) else "PHONE" if m.group(2) else "IPV4"

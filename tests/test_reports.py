@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfeeds.plans import queries as q
+from tests import brute
 
 
 @pytest.fixture(scope="module")
@@ -177,8 +178,6 @@ def test_file_audits_match_plain_python(spark, data_dir):
 
     import pyarrow.parquet as pq
 
-    from tests import brute
-
     folder = f"{data_dir}/sf0.01"
     landed = pq.read_table(f"{folder}/landed_files.parquet").to_pandas()
     first = landed.sort_values("modified_at").drop_duplicates("file_path")
@@ -224,18 +223,9 @@ def test_arrival_lag_ranks(spark, data_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(lags))
 
 
-# The plain rules: an e-mail address, a phone number or an IPv4 address.
-_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-PII = (
-    r"([A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})|"
-    r"((?<![0-9])(?:\+[0-9]{1,3}-)?[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9]))|"
-    rf"((?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9.]))"
-)
-
-
 def test_pii_findings_match_python_regex(spark, records):
     folder, _, rows = records
-    rx = re.compile(PII)
+    rx = re.compile(brute.PII)
     findings, cells = collections.Counter(), collections.Counter()
     for r in rows:
         for col in ("SiteTag", "Type", "Products", "Salesperson", "SalespersonId", "Date"):
@@ -254,7 +244,7 @@ def test_pii_findings_match_python_regex(spark, records):
 
 def test_redacted_cells_match_python_regex(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    rx = re.compile(PII)
+    rx = re.compile(brute.PII)
 
     def redact(text):
         return rx.sub(lambda m: "[EMAIL]" if m.group(1) else "[PHONE]" if m.group(2) else "[IPV4]", text)
