@@ -53,22 +53,25 @@ def first_versions(landed: DataFrame, with_content: bool = True) -> DataFrame:
 _CELL_TEXT = re.compile(r"[^,\n]*")
 
 
-def _strip_cr(text: str, at_end_of_line: bool) -> str:
-    return text[:-1] if at_end_of_line and text.endswith("\r") else text
+def _strip_cr(text: str, before_lf: bool) -> str:
+    return text[:-1] if before_lf and text.endswith("\r") else text
 
 
 def csv_records(text: str) -> list[list[str]]:
-    """CSV records of ``text`` after its first line.
+    """CSV records of ``text`` after its first line (see :func:`records_from`)."""
+    cut = text.find("\n")
+    return records_from(text, cut + 1) if cut >= 0 else []
+
+
+def records_from(text: str, i: int) -> list[list[str]]:
+    """CSV records of ``text`` from place ``i`` on.
 
     Comma separator; a cell starting with a double quote runs to the matching
     quote, with doubled quotes inside, and keeps commas and line breaks as
     written. LF or CR LF ends a record; empty lines are skipped; nothing is
     trimmed; an unclosed quote runs to the end of the text.
     """
-    cut = text.find("\n")
-    if cut < 0:
-        return []
-    i, n = cut + 1, len(text)
+    n = len(text)
     records: list[list[str]] = []
     while i < n:
         cells: list[str] = []
@@ -92,11 +95,11 @@ def csv_records(text: str) -> list[list[str]]:
                         break
                 m = _CELL_TEXT.match(text, j)
                 i = m.end()
-                cell = "".join(parts) + _strip_cr(m.group(), i >= n or text[i] == "\n")
+                cell = "".join(parts) + _strip_cr(m.group(), i < n and text[i] == "\n")
             else:
                 m = _CELL_TEXT.match(text, i)
                 i = m.end()
-                cell = _strip_cr(m.group(), i >= n or text[i] == "\n")
+                cell = _strip_cr(m.group(), i < n and text[i] == "\n")
             cells.append(cell)
             if i < n and text[i] == ",":
                 i += 1
@@ -166,7 +169,11 @@ def parsed_first_versions(landed: DataFrame) -> DataFrame:
 
 def csv_record_rows(parsed: DataFrame) -> DataFrame:
     """One row per record: file_path, first_modified, record_no, cells, n_cells, _error."""
-    rec = parsed.select("file_path", "first_modified", F.inline("records"))
+    return judge_records(parsed.select("file_path", "first_modified", F.inline("records")))
+
+
+def judge_records(records: DataFrame) -> DataFrame:
+    """Add n_cells and _error, the first rule that the array ``cells`` breaks, to each record."""
     n = F.size("cells")
     cell = _cell
     reason = (
@@ -177,7 +184,7 @@ def csv_record_rows(parsed: DataFrame) -> DataFrame:
         .when(~cell("Revenue").rlike(_DECIMAL_CELL), F.lit(BAD_DECIMAL))
         .when(_decimal_cell(cell("Revenue")).isNull() & (cell("Revenue") != ""), F.lit(BAD_DECIMAL))
     )
-    return rec.withColumn("n_cells", n.cast("bigint")).withColumn("_error", reason)
+    return records.withColumn("n_cells", n.cast("bigint")).withColumn("_error", reason)
 
 
 def _cell(name: str) -> Column:
@@ -211,8 +218,15 @@ def cells_to_raw(records: DataFrame, now: dt.datetime | str | None = None) -> Da
     return judged_cells_to_raw(records.filter(F.col("_error").isNull()), now).drop("_error")
 
 
-def judged_cells_to_raw(records: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
-    """As ``cells_to_raw``, with ``_error``: rejected records stay, with nulls in all raw columns."""
+def judged_cells_to_raw(
+    records: DataFrame,
+    now: dt.datetime | str | None = None,
+    places: tuple[str, ...] = ("file_path", "record_no", "first_modified"),
+) -> DataFrame:
+    """As ``cells_to_raw``, with ``_error``: rejected records stay, with nulls in all raw columns.
+
+    ``places`` names the columns to keep that tell where a record comes from.
+    """
     cell = _cell
     values = {
         "SiteTag": cell("SiteTag"),
@@ -228,7 +242,7 @@ def judged_cells_to_raw(records: DataFrame, now: dt.datetime | str | None = None
         "Date": cell("Date"),
     }
     accepted = F.col("_error").isNull()
-    return records.select("file_path", "record_no", "first_modified", "_error", *[F.when(accepted, values[c]).alias(c) for c in RAW_COLUMNS])
+    return records.select(*places, "_error", *[F.when(accepted, values[c]).alias(c) for c in RAW_COLUMNS])
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
