@@ -9,10 +9,9 @@ this is JVM string work (``decode``, ``split``, ``posexplode``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 RELAY_SCHEMA = "file_path STRING, modified_at TIMESTAMP, size_bytes BIGINT, content BINARY"
 
 
@@ -53,6 +52,30 @@ def relay_messages(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     return lines.filter(~F.col("value").rlike(r"^[ \t]*\z")).select("file_path", "line_no", "value")
 
 
-def message_bytes(value: str = "value") -> F.Column:
-    """Byte length of a message: its text encoded as UTF-8."""
-    return F.octet_length(F.col(value)).cast("bigint")
+def lines_of_large_files(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Lines of the files under ``path``, numbered as by :func:`file_lines`: file_path, line_no, value.
+
+    Each file is read by as many tasks as it has splits. The lines of each split are counted
+    first; the sums of the splits before give the numbers. These counts are one row per split,
+    which Spark broadcasts while they are below its limit for joins.
+    """
+    split = ["file_path", "_start"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.monotonically_increasing_id().alias("_id"),  # rises by one from line to line of a split
+        "value",
+    )
+    counts = lines.groupBy(*split, "_size").agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_n"), F.sum(F.octet_length("value") + 1).alias("_bytes")
+    )
+    file = Window.partitionBy("file_path")
+    before = F.sum("_n").over(file.orderBy("_start").rowsBetween(Window.unboundedPreceding, -1))
+    # A last line without LF keeps its CR: the lines with one LF each are then longer than the file.
+    open_line = F.when(F.sum("_bytes").over(file) > F.col("_size"), F.sum("_n").over(file))
+    counts = counts.select(*split, (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"), open_line.alias("_open"))
+    text = F.decode(F.col("value").cast("binary"), encoding)
+    numbered = lines.join(counts, split).withColumn("line_no", F.col("_id") + F.col("_shift"))
+    value = F.when(F.col("line_no").eqNullSafe(F.col("_open")), text).otherwise(F.regexp_replace(text, "\r\\z", ""))
+    return numbered.select("file_path", "line_no", value.alias("value"))
