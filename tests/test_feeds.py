@@ -1,8 +1,10 @@
 """CSV, REST, relay and partner feeds against plain-Python oracles."""
 
+import datetime as dt
 import gzip
 import json
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -335,3 +337,15 @@ def test_csv_reasons_and_typed_values(spark, data_dir):
                                                  r["Impressions"], r["Clicks"], r["Revenue"], r["Date"], r["Type"])
               for r in q.csv_cells_to_raw_rows(spark, folder).collect()}
     assert got_ok == ok
+
+
+def test_few_files_are_held_parsed_at_a_time():
+    lines = b"header\n" + b"files,old,2024-01-01,site-1,Made Up,7,100,3,1.25,banner\n" * 5000
+    files = 4 * (landed.PARSED_BYTES // len(lines) + 1)
+    batch = pa.RecordBatch.from_pydict({
+        "file_path": [f"{i}.csv" for i in range(files)], "first_modified": [dt.datetime(2024, 1, 1)] * files, "content": [lines] * files,
+    })
+    parts = list(landed._parse_batches([batch]))
+    assert max(sum(p["plain_bytes"].to_pylist()) for p in parts) < landed.PARSED_BYTES + len(lines)
+    assert [path for p in parts for path in p["file_path"].to_pylist()] == batch["file_path"].to_pylist()
+    assert {len(records) for p in parts for records in p["records"]} == {5000}
