@@ -349,3 +349,10 @@ def test_few_files_are_held_parsed_at_a_time():
     assert max(sum(p["plain_bytes"].to_pylist()) for p in parts) < landed.PARSED_BYTES + len(lines)
     assert [path for p in parts for path in p["file_path"].to_pylist()] == batch["file_path"].to_pylist()
     assert {len(records) for p in parts for records in p["records"]} == {5000}
+
+
+def test_few_bodies_are_held_split_at_a_time():
+    bodies = [f'[{{"n": {i}}}, {i}]' for i in range(3 * rest.BODIES_AT_ONCE)] + ["[1,", None]
+    parts = list(rest.split_bodies.func(iter([pa.array(bodies)])))
+    assert max(map(len, parts)) <= rest.BODIES_AT_ONCE
+    assert [p for part in parts for p in part.to_pylist()] == [[f'{{"n": {i}}}', f" {i}"] for i in range(len(bodies) - 2)] + [None, None]
