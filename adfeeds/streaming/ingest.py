@@ -34,6 +34,7 @@ from adfeeds.sources import partner, rest
 from adfeeds.streaming import sources
 
 STAGED_MARKER = "_staged"
+SNAPSHOT_BYTES = 256 << 20  # staged snapshot files that join one micro-batch
 
 
 @dataclass
@@ -117,12 +118,12 @@ class StreamIngest:
         # None keeps every msg_id ever seen; a horizon such as "1 day" bounds the dedupe state.
         self.dedupe_horizon = dedupe_horizon
 
-    def union(self, bus_deliveries: DataFrame, landed_versions: DataFrame, snapshots_per_batch: int = 1) -> DataFrame:
+    def union(self, bus_deliveries: DataFrame, landed_versions: DataFrame, snapshot_bytes: int = SNAPSHOT_BYTES) -> DataFrame:
         msgs = sources.conform_bus_stream(bus_deliveries, self.dedupe_horizon)
         files = sources.conform_landed_stream(landed_versions, self.policy)
-        snaps = sources.replay_stream(
-            self.spark, f"{self.paths.staging}/snapshots", _union_schema(self.spark), snapshots_per_batch
-        )
+        # By size, not by file: staging writes a file per task, and every micro-batch has a fixed cost.
+        reader = self.spark.readStream.schema(_union_schema(self.spark)).option("maxBytesPerTrigger", snapshot_bytes)
+        snaps = reader.parquet(f"{self.paths.staging}/snapshots")
         return sources.stamp_batch(self.policy.apply(msgs, FEED_MESSAGES).unionByName(files).unionByName(snaps))
 
     def start(

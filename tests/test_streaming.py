@@ -178,3 +178,23 @@ def test_earliest_version_in_a_micro_batch_is_read(spark, scratch):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(f"{scratch}/in")
     _run(sources.first_sightings(stream).writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck-first")
     assert sorted(bytes(r["content"]) for r in spark.read.parquet(f"{scratch}/out").collect()) == [b"b", b"c", b"first"]
+
+
+def test_many_snapshot_files_join_one_micro_batch(spark, scratch):
+    from adfeeds.functions.tokens import Policy
+    from adfeeds.sources import partner, rest
+    from adfeeds.streaming import ingest, sources
+
+    for name in ("bus", "landed"):
+        os.makedirs(f"{scratch}/{name}")
+    paths = ingest.IngestPaths.under(f"{scratch}/job")
+    ingest.create_sinks(spark, paths)
+    pages = spark.createDataFrame([(i, "u", T0, 200, f'[{{"SiteTag": "site-{i}"}}]') for i in range(12)], rest.API_SCHEMA).repartition(12, "page_id")
+    job = ingest.StreamIngest(spark, paths, Policy(key=b"made-up-test-key", batch_size=100))
+    job.start(
+        sources.bus_replay(spark, f"{scratch}/bus"), sources.landed_replay(spark, f"{scratch}/landed"),
+        pages, spark.createDataFrame([], partner.PARTNER_SCHEMA), trigger={"availableNow": True},
+    ).awaitTermination()
+    staged = [f for f in os.listdir(f"{paths.staging}/snapshots") if f.endswith(".parquet")]
+    assert len(staged) > 3 and [f for f in os.listdir(f"{paths.checkpoint}/commits") if f[0] != "."] == ["0"]
+    assert spark.read.parquet(paths.raw).count() == 12
