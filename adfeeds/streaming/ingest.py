@@ -35,6 +35,7 @@ from adfeeds.streaming import sources
 
 STAGED_MARKER = "_staged"
 SNAPSHOT_BYTES = 256 << 20  # staged snapshot files that join one micro-batch
+SINK_TASKS_PER_CORE = 2
 
 
 @dataclass
@@ -91,13 +92,16 @@ def write_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, window_size
     """Write one micro-batch to the raw, count and quarantine sinks, replacing any earlier attempt."""
     batch = batch.persist()
     try:
-        accepted = batch.filter(F.col("_error").isNull())
+        stamp = batch.filter(F.col("_error").isNull()).agg(F.max("LastUpdatedTime")).first()[0]
+        # The stream's state gives a batch hundreds of partitions, and every task that reads them reports the metrics
+        # of the whole stream to the driver. Once they are stored, few tasks can read them for the sinks.
+        rows = batch.coalesce(SINK_TASKS_PER_CORE * batch.sparkSession.sparkContext.defaultParallelism)
+        accepted = rows.filter(F.col("_error").isNull())
         part = f"batch_id={batch_id}"
         accepted.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{paths.raw}/{part}")
-        stamp = accepted.agg(F.max("LastUpdatedTime")).first()[0]
         counts = format_counts(window_counts(accepted, "SiteTag", "window_time", window_size), stamp)
         counts.write.mode("overwrite").parquet(f"{paths.counts}/{part}")
-        batch.filter(F.col("_error").isNotNull()).select(
+        rows.filter(F.col("_error").isNotNull()).select(
             "feed", F.col("_error").alias("reason"), *LOCATION_COLUMNS
         ).write.mode("overwrite").parquet(f"{paths.quarantine}/{part}")
     finally:

@@ -198,3 +198,18 @@ def test_many_snapshot_files_join_one_micro_batch(spark, scratch):
     staged = [f for f in os.listdir(f"{paths.staging}/snapshots") if f.endswith(".parquet")]
     assert len(staged) > 3 and [f for f in os.listdir(f"{paths.checkpoint}/commits") if f[0] != "."] == ["0"]
     assert spark.read.parquet(paths.raw).count() == 12
+
+
+def test_few_tasks_write_a_batch_of_many_partitions(spark, scratch):
+    from adfeeds.streaming import ingest
+
+    paths = ingest.IngestPaths.under(f"{scratch}/job")
+    empty = spark.createDataFrame([], ingest._union_schema(spark))
+    slots = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 20 * slots, 1, 5 * slots).select(
+        F.when(F.col("id") % 20 == 0, "syntax").alias("_error"), F.lit("site").alias("SiteTag"), F.lit(T0).alias("window_time"))
+    ingest.write_batch(empty.unionByName(rows, allowMissingColumns=True), 0, paths)
+    assert spark.read.parquet(paths.raw).count() == 19 * slots
+    assert [r["TagCount"] for r in spark.read.parquet(paths.counts).collect()] == [19 * slots]
+    assert spark.read.parquet(paths.quarantine).count() == slots
+    assert len([f for f in os.listdir(f"{paths.raw}/batch_id=0") if f.endswith(".parquet")]) <= slots
