@@ -194,6 +194,22 @@ def test_leak_audit_finds_clear_text(spark):
     assert [tuple(r) for r in clear_text_leaks({"t": odd}, texts).collect()] == [("t", "a", 3)]
 
 
+def test_leak_audit_copies_no_cell_for_each_piece(spark):
+    from adfeeds.plans.reports import clear_text_leaks
+
+    # Made-up text.
+    table, clear = spark.createDataFrame([("a b c",)], "a STRING"), spark.createDataFrame([("b",)], "text STRING")
+    names = lambda columns: {columns.apply(i).name() for i in range(columns.size())}
+    nodes, by_piece = [clear_text_leaks({"t": table}, clear)._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        inputs = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join" and all("piece" in names(i.output()) for i in inputs):
+            by_piece += [names(i.output()) for i in inputs]
+        nodes += inputs
+    assert len(by_piece) == 2 and not any("cell" in columns for columns in by_piece)
+
+
 def test_rewrite_count_table_in_place(spark, data_dir, scratch):
     path = f"{data_dir}/odd/tag_counts.parquet"
     spark.sql(
