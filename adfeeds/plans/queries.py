@@ -34,6 +34,7 @@ from adfeeds.schema import (
     PEOPLE_COLUMNS,
     RAW_COLUMNS,
 )
+from adfeeds.session import SMALL_ARROW_BATCHES
 from adfeeds.sources import bus, landed, relay, rest
 
 # Run clock used when a job is not given one: a fixed instant, so reruns agree.
@@ -54,8 +55,13 @@ def token_key() -> bytes:
 
 
 def utc(spark: SparkSession) -> SparkSession:
-    """Hours and days in these jobs are UTC: pin the session time zone before building plans."""
+    """Hours and days in these jobs are UTC: pin the session time zone before building plans.
+
+    Also bounds what a Python worker holds, for sessions that were not made by ``build_session``.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(key, value)
     return spark
 
 
