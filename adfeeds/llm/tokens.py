@@ -8,6 +8,7 @@ result against the library's own encoding of the whole texts.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from array import array
 from collections.abc import Callable
@@ -35,19 +36,26 @@ class WordIds(dict):
         self._model = self._tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        core = word[:-1] if word[-1:] in (".", ",") else word
-        piece = core.lower()
-        # Letters alone are one piece for the model. A capital sigma has two lower-case forms.
-        if piece.isalpha() and (core.isascii() or "Σ" not in core and unicodedata.is_normalized("NFC", core)):
-            if not core.isascii():
-                piece = piece.encode().decode("latin-1").translate(BYTE_CHARS)
-            found = array("I", [t.id for t in self._model.tokenize(piece)]).tobytes() + (self[word[-1]] if core != word else b"")
+        core = word.rstrip(string.punctuation)
+        piece = word.lower()
+        # Letters alone are one piece for the model, and the punctuation behind them another. Lower case can add a
+        # combining mark, which would join the punctuation.
+        if core != word and core.lower().isalpha():
+            found = self[core] + self[word[len(core) :]]
+        elif word.isascii() and piece.isalpha():
+            found = self[piece] if piece != word else self._piece(piece)
+        # A capital sigma has two lower-case forms.
+        elif piece.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
+            found = self._piece(piece.encode().decode("latin-1").translate(BYTE_CHARS))
         else:
             found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= CACHED_LENGTH:
             self[word] = found
         return found
 
+    def _piece(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self._model.tokenize(piece)]).tobytes()
+
 
 def text_encoder(path: str, end_id: int | None = None) -> Callable[[str | None], bytes]:
     """A function from a text to the bytes of its ids, followed by ``end_id`` if given.
